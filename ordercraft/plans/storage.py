@@ -1,0 +1,72 @@
+"""Stored tables: named Parquet tables, versioned merge targets and completion markers.
+
+Paths go through Hadoop's FileSystem API of the session, so the same code works
+on local disk, HDFS and object stores.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def list_versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Versions ``v=<n>`` below ``root``, ascending; only committed ones unless ``committed=False``."""
+    fs, p = _fs_path(spark, root)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit() and (
+                not committed or is_complete(spark, f"{root}/{name}")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def save_named(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it), bind ``name`` to the stored rows and return them."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+class VersionedTable:
+    """A merge target stored as immutable versions ``<root>/v=<n>``.
+
+    A merge reads the newest committed version and writes the result as the
+    next one, so a table is never overwritten while it is being read, a stopped
+    merge leaves the previous version intact, and older versions stay readable.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark, self.root, self.name = spark, root.rstrip("/"), name
+
+    def current(self, schema) -> DataFrame:
+        versions = list_versions(self.spark, self.root)
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v={versions[-1]}")
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        # A stopped merge may have left an uncommitted folder; it is skipped, never reused.
+        versions = list_versions(self.spark, self.root, committed=False)
+        target = f"{self.root}/v={(versions[-1] + 1) if versions else 1}"
+        return save_named(df, self.name, target)
