@@ -45,7 +45,8 @@ def minute_field(start: Column | str, end: Column | str) -> Column:
 
 def weekday_name(day: Column | str) -> Column:
     """Full English weekday name of a date."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(_col(day)))
+    d = _col(day)
+    return F.when(d.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(d)))
 
 
 def sunday_week_of_year(day: Column | str) -> Column:
