@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 _ID_TOKEN = r"(?:^|,)\s*([+-]?[0-9]+)\s*(?=,|$)"
 _WHOLE_INT = r"^[+-]?[0-9]+$"
 _PICKUP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DISTANCE = r"^([0-9]+(?:\.[0-9]+)?)(?:km)?$"
-_DURATION = r"^([0-9]+)(?:minutes|minute|mins)?$"
+_DISTANCE = r"(?i)^([0-9]+(?:\.[0-9]+)?)(?:km)?$"
+_DURATION = r"(?i)^([0-9]+)(?:minutes|minute|mins)?$"
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +56,8 @@ def has_bad_id_token(text: Column | str) -> Column:
 
 
 def _squeezed(text: Column | str) -> Column:
-    return F.lower(F.regexp_replace(_col(text), r"\s", ""))
+    """The text with every white-space character removed (a character translation, no regex)."""
+    return F.translate(_col(text), _WHITE_SPACE, "")
 
 
 def parse_pickup(text: Column | str) -> Column:
@@ -65,15 +67,16 @@ def parse_pickup(text: Column | str) -> Column:
 
 
 def parse_distance_km(text: Column | str) -> Column:
-    """Whole text (case and all spaces ignored) as a non-negative number with optional 'km'."""
-    number = F.regexp_extract(_squeezed(text), _DISTANCE, 1)
-    return F.when(number != "", number.try_cast("decimal(10,3)"))
+    """Whole text (case and all spaces ignored) as a non-negative number with optional 'km'.
+
+    One anchored match per value; no match extracts '' and the cast of '' is NULL.
+    """
+    return F.regexp_extract(_squeezed(text), _DISTANCE, 1).try_cast("decimal(10,3)")
 
 
 def parse_duration_min(text: Column | str) -> Column:
     """Whole text (case and all spaces ignored) as whole minutes with optional 'minutes', 'minute' or 'mins'."""
-    number = F.regexp_extract(_squeezed(text), _DURATION, 1)
-    return F.when(number != "", number.try_cast("int"))
+    return F.regexp_extract(_squeezed(text), _DURATION, 1).try_cast("int")
 
 
 def clean_cancellation(text: Column | str) -> Column:

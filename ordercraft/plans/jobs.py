@@ -85,20 +85,21 @@ def merge_trips(batch: DataFrame, curated: VersionedTable, conflicts: VersionedT
     """Merge cleaned trip reports into a table with one row per order.
 
     The reports already held (curated and conflicting) and the batch are reduced
-    to distinct rows per order (NULLs equal); an order with one distinct row is
-    curated, one with several goes, with all its rows, to the conflicts table.
-    The distinct set combines map-side, and re-applying a batch is idempotent.
+    to distinct rows (NULLs equal), counted per order and joined back: an order
+    with one distinct row is curated, one with several goes, with all its rows,
+    to the conflicts table. Copies collapse map-side, no order's rows are
+    gathered into one list, and re-applying a batch is idempotent.
     """
     columns = [f.name for f in CLEAN_TRIPS.fields]
     known = curated.current(CLEAN_TRIPS).unionByName(conflicts.current(CLEAN_TRIPS))
-    per_order = (known.unionByName(batch.select(*columns))
-                 .groupBy("order_id").agg(F.collect_set(F.struct(*columns)).alias("_rows")))
-    per_order = per_order.persist()
+    rows = known.unionByName(batch.select(*columns)).distinct()
+    per_order = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
+    tagged = rows.join(per_order, "order_id").select(*columns, "_versions").persist()
     try:
-        conflicts.commit(per_order.where(F.size("_rows") > 1).select(F.inline("_rows")))
-        return curated.commit(per_order.where(F.size("_rows") == 1).select(F.inline("_rows")))
+        conflicts.commit(tagged.where(F.col("_versions") > 1).select(*columns))
+        return curated.commit(tagged.where(F.col("_versions") == 1).select(*columns))
     finally:
-        per_order.unpersist()
+        tagged.unpersist()
 
 
 def trips_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
