@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 _ID_TOKEN = r"(?:^|,)\s*([+-]?[0-9]+)\s*(?=,|$)"
 _WHOLE_INT = r"^[+-]?[0-9]+$"
 _PICKUP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DISTANCE = r"(?i)^([0-9]+(?:\.[0-9]+)?)(?:km)?$"
-_DURATION = r"(?i)^([0-9]+)(?:minutes|minute|mins)?$"
+_DISTANCE = r"^([0-9]+(?:\.[0-9]+)?)(?:km)?$"
+_DURATION = r"^([0-9]+)(?:minutes?|mins)?$"
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 
@@ -56,8 +56,8 @@ def has_bad_id_token(text: Column | str) -> Column:
 
 
 def _squeezed(text: Column | str) -> Column:
-    """The text with every white-space character removed (a character translation, no regex)."""
-    return F.translate(_col(text), _WHITE_SPACE, "")
+    """The text lower-cased with every white-space character removed (character maps, no regex)."""
+    return F.lower(F.translate(_col(text), _WHITE_SPACE, ""))
 
 
 def parse_pickup(text: Column | str) -> Column:
@@ -69,7 +69,9 @@ def parse_pickup(text: Column | str) -> Column:
 def parse_distance_km(text: Column | str) -> Column:
     """Whole text (case and all spaces ignored) as a non-negative number with optional 'km'.
 
-    One anchored match per value; no match extracts '' and the cast of '' is NULL.
+    The text is referenced once: one anchored extract ('' when the text does not
+    match) and a cast, which gives NULL for ''. Filters on the result are pushed
+    below the projection and copied, so a single reference keeps them cheap.
     """
     return F.regexp_extract(_squeezed(text), _DISTANCE, 1).try_cast("decimal(10,3)")
 
