@@ -46,8 +46,8 @@ def pickup_lead_by_courier(lines: DataFrame, trips: DataFrame, unit: str = "item
     return per_courier.select("courier_id", avg.alias("avg_minutes"))
 
 
-def prep_time_by_order_size(lines: DataFrame, trips: DataFrame, unit: str = "merge") -> DataFrame:
-    """``n_items, avg_minutes``: truncated mean lead per order size.
+def prep_time_by_order_size(lines: DataFrame, trips: DataFrame, unit: str = "merge", exact: bool = False) -> DataFrame:
+    """``n_items, avg_minutes``: mean lead per order size, truncated unless ``exact``.
 
     Lines are grouped by courier and both times, so orders sharing them merge;
     ``unit='order'`` adds the order id to the group.
@@ -57,7 +57,8 @@ def prep_time_by_order_size(lines: DataFrame, trips: DataFrame, unit: str = "mer
     lead = lead_minutes("order_time", "pickup_time")
     return (sized.groupBy("n_items")
             .agg(F.sum(lead).alias("_s"), F.count(lead).alias("_c"))
-            .select("n_items", _truncated_mean("_s", "_c").alias("avg_minutes")))
+            .select("n_items", ((F.col("_s") / F.col("_c")).cast("double") if exact
+                                else _truncated_mean("_s", "_c")).alias("avg_minutes")))
 
 
 def distance_by_customer(lines: DataFrame, trips: DataFrame, unit: str = "item") -> DataFrame:
@@ -90,13 +91,14 @@ def duration_range(trips: DataFrame, compare: str = "number") -> DataFrame:
     return rows.agg((F.max(d) - F.min(d)).cast("int").alias("range_min"))
 
 
-def trip_speed(trips: DataFrame) -> DataFrame:
-    """Per distinct delivered trip: distance, whole hours driven and km/h to 2 places."""
+def trip_speed(trips: DataFrame, exact: bool = False) -> DataFrame:
+    """Per distinct delivered trip: distance, whole hours driven (fractional hours with
+    ``exact``) and km/h to 2 places."""
     rows = delivered_trip_rows(trips).select("order_id", "courier_id", "distance_km", "duration_min").distinct()
     return rows.select(
         "order_id", "courier_id",
         F.col("distance_km").cast("double").alias("distance_km"),
-        F.expr("duration_min div 60").cast("int").alias("duration_hr"),
+        ((F.col("duration_min") / 60.0) if exact else F.expr("duration_min div 60").cast("int")).alias("duration_hr"),
         speed_kmh(F.col("distance_km"), F.col("duration_min")).alias("speed_kmh"))
 
 

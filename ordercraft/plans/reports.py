@@ -340,6 +340,11 @@ def prep_time_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.prep_time_correlation(t.order_lines, t.trips)
 
 
+def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return reports.order_funnel(t.order_lines, t.trips, t.ratings)
+
+
 def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_pair_counts(_t(spark, folder).order_lines)
 

@@ -105,3 +105,21 @@ def test_money_and_ratings(run):
     assert all(r.is_valid for r in run("append_ratings_validated").collect())
     profit = {r.order_id: (r.n_items, r.revenue, r.profit) for r in run("order_profit").collect()}
     assert profit[2] == (3, Decimal("32.00"), Decimal("29.75000"))
+
+
+def test_options(spark, fixture_dir):
+    from ordercraft.operators import delivery, pricing
+    from ordercraft.sources import Tables
+    t = Tables(spark, fixture_dir)
+    exact = {r.n_items: r.avg_minutes for r in delivery.prep_time_by_order_size(t.order_lines, t.trips,
+                                                                                 exact=True).collect()}
+    assert exact == {1: 17.5, 2: 10.0, 3: 75.0}
+    hours = {r.order_id: r.duration_hr for r in delivery.trip_speed(t.trips, exact=True).collect()}
+    assert hours[3] == 100 / 60
+    fees = spark.createDataFrame([(1, Decimal("2.50"))], "component_id int, fee decimal(12,2)")
+    # Extras: Bacon (id 1) twice at 2.50, Mushroom and Cheese at the flat 1.00.
+    charged = pricing.revenue_with_extras(t.order_lines, t.trips, t.products, t.prices, component_fees=fees)
+    assert charged.first()[0] == Decimal("73.00")
+    delivered = pricing.revenue_with_extras(t.order_lines, t.trips, t.products, t.prices,
+                                            extras_scope="delivered", component_fees=fees)
+    assert delivered.first()[0] == Decimal("72.00")
