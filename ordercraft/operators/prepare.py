@@ -39,8 +39,16 @@ def delivered_trips(trips: DataFrame) -> DataFrame:
 
 
 def delivered_trip_rows(trips: DataFrame) -> DataFrame:
-    """Distinct delivered trips: the trips every delivery report pairs with order lines."""
-    return delivered_trips(trips).distinct()
+    """Distinct delivered trips: the trips every delivery report pairs with order lines.
+
+    Cleaned trips are de-duplicated first and the delivered test is applied to
+    each distinct row. The test is tied to the row count of the group, so the
+    optimizer keeps it above the aggregate instead of pushing a copy of the text
+    parsing into a filter below it: each raw value is parsed once.
+    """
+    copies = clean_trips(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    known = F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull() & F.col("duration_min").isNotNull()
+    return copies.where(F.when(known, F.col("_copies")) > 0).select(*TRIP_COLUMNS)
 
 
 def delivered_orders(trips: DataFrame) -> DataFrame:
