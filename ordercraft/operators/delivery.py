@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.numeric import mean_km_2, speed_kmh, thousandths
 from ordercraft.functions.timecols import lead_minutes, monday_on_or_before, sunday_week_of_year, weeks_from
-from ordercraft.operators.prepare import clean_trips, delivered_line_groups, delivered_trip_rows
+from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, distinct_clean_trips
 
 
 def _truncated_mean(sum_col: str, count_col: str) -> F.Column:
@@ -104,7 +104,7 @@ def trip_speed(trips: DataFrame, exact: bool = False) -> DataFrame:
 
 def success_rate(trips: DataFrame, exact: bool = False) -> DataFrame:
     """``courier_id, success_pct``: 100 x trips with a known non-zero duration / all trips."""
-    rows = clean_trips(trips).distinct()
+    rows = distinct_clean_trips(trips)
     ok = F.col("duration_min").isNotNull() & (F.col("duration_min") != 0)
     per_courier = rows.groupBy("courier_id").agg(F.count_if(ok).alias("_ok"), F.count(F.lit(1)).alias("_all"))
     pct = (F.col("_ok") * 100.0 / F.col("_all")) if exact else F.expr("(_ok * 100) div _all")
@@ -123,5 +123,5 @@ def courier_weekly_pay(trips: DataFrame, rate: str = "0.30") -> DataFrame:
 def cancellations_by_reason(trips: DataFrame) -> DataFrame:
     """``reason, n_trips``: distinct trips per trimmed, lower-cased cancellation reason;
     uncancelled trips form the NULL group."""
-    rows = clean_trips(trips).distinct()
+    rows = distinct_clean_trips(trips)
     return rows.groupBy(F.lower(F.trim("cancellation")).alias("reason")).agg(F.count(F.lit(1)).alias("n_trips"))

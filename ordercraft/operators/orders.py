@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.text import id_list
 from ordercraft.functions.timecols import weekday_name
-from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows
+from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, rows_at_max
 
 
 def _one(c: str = "n") -> F.Column:
@@ -62,13 +62,12 @@ def customer_product_mix(lines: DataFrame, trips: DataFrame | None, products: Da
 def largest_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Delivered orders with the most lines, all ties kept, with rank 1.
 
-    The maximum is a one-row aggregate evaluated as a scalar subquery, so no
-    window has to pull every order into one partition.
+    The maximum is a one-row aggregate joined back on the count, so no window
+    has to pull every order into one partition.
     """
     counts = (delivered_line_groups(lines, trips, ["customer_id"])
               .groupBy("order_id", "customer_id").agg(F.sum("n").cast("long").alias("n_items")))
-    top = counts.select(F.max("n_items")).scalar()
-    return counts.where(F.col("n_items") == top).select(
+    return rows_at_max(counts, "n_items").select(
         "order_id", "customer_id", "n_items", F.lit(1).cast("int").alias("rank"))
 
 

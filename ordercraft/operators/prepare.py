@@ -46,9 +46,19 @@ def delivered_trip_rows(trips: DataFrame) -> DataFrame:
     optimizer keeps it above the aggregate instead of pushing a copy of the text
     parsing into a filter below it: each raw value is parsed once.
     """
-    copies = clean_trips(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     known = F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull() & F.col("duration_min").isNotNull()
-    return copies.where(F.when(known, F.col("_copies")) > 0).select(*TRIP_COLUMNS)
+    return _trip_copies(trips).where(F.when(known, F.col("_copies")) > 0).select(*TRIP_COLUMNS)
+
+
+def _trip_copies(trips: DataFrame) -> DataFrame:
+    """Distinct cleaned trips with their number of copies (one shared aggregate, so every
+    report in a plan that needs distinct trips reuses one shuffle)."""
+    return clean_trips(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def distinct_clean_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trips with exact copies once."""
+    return _trip_copies(trips).select(*TRIP_COLUMNS)
 
 
 def delivered_orders(trips: DataFrame) -> DataFrame:
@@ -173,3 +183,13 @@ def delivered_line_groups(lines: DataFrame, trips: DataFrame, line_keys: list[st
     per_trip = delivered_trip_rows(trips).groupBy("order_id", *trip_keys).agg(F.count(F.lit(1)).alias("_trips"))
     return (per_order.join(per_trip, "order_id")
             .select("order_id", *line_keys, *trip_keys, (F.col("_lines") * F.col("_trips")).alias("n")))
+
+
+def rows_at_max(df: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` equals its maximum, all ties kept.
+
+    The maximum is a one-row aggregate joined back on the value (a broadcast of
+    exactly one row), so no window pulls the rows into one partition.
+    """
+    top = df.agg(F.max(column).alias(column))
+    return df.join(F.broadcast(top), column).select(*df.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.text import id_list
-from ordercraft.operators.prepare import delivered_trip_rows, recipe_arrays, recipe_components
+from ordercraft.operators.prepare import delivered_trip_rows, recipe_arrays, recipe_components, rows_at_max
 
 # Above this many components the in-row name lookup gives way to a join.
 NAME_MAP_LIMIT = 100_000
@@ -32,7 +32,7 @@ def _frequency(lines: DataFrame, components: DataFrame, column: str) -> DataFram
 
 
 def _top(freq: DataFrame) -> DataFrame:
-    return freq.where(F.col("n") == freq.select(F.max("n")).scalar())
+    return rows_at_max(freq, "n")
 
 
 def extra_frequency(lines: DataFrame, components: DataFrame, top: bool = False) -> DataFrame:
