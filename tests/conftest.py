@@ -33,7 +33,7 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
-# A small order book built for the tests: eight lines, five trips, four couriers.
+# A made-up order book for the tests: eight lines, five trips, four couriers.
 FIXTURE_ROWS = {
     "order_lines": [
         (1, 201, 1, "", "", ts("2021-01-04 10:00:59")),

@@ -100,3 +100,15 @@ def test_full_batch_resumes(spark, fixture_dir):
     assert manifest["item_count"] == 1 and len(manifest) == len(jobs.FULL_BATCH)
     again = {r.report: r.n_rows for r in jobs.full_report_batch(spark, fixture_dir, out).collect()}
     assert again == manifest
+
+
+def test_stream_join_with_a_lateness_bound(spark, fixture_dir):
+    out = tempfile.mkdtemp(prefix="ordercraft-join-")
+    lines = spark.readStream.schema(ORDER_LINES).parquet(f"{fixture_dir}/order_lines.parquet/*.parquet")
+    trips = spark.readStream.schema(read_table(spark, fixture_dir, "trips").schema).parquet(
+        f"{fixture_dir}/trips.parquet/*.parquet")
+    streaming.start_delivered_by_product(lines, trips, f"{out}/deltas", f"{out}/checkpoint",
+                                         max_delay="6 hours").awaitTermination()
+    got = {r.product_id: r.n for r in spark.read.parquet(f"{out}/deltas").groupBy("product_id")
+           .agg(F.sum("n_items").alias("n")).collect()}
+    assert got == {1: 3, 2: 3, 3: 1}
