@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordercraft.sources.storage import save_named
 from ordercraft.functions.text import (
     clean_cancellation, id_list, parse_distance_km, parse_duration_min, parse_pickup,
 )
@@ -155,18 +156,14 @@ def recipe_arrays(recipes: DataFrame, components: DataFrame) -> DataFrame:
 def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Keep a result for later reports under ``name``.
 
-    With a path the rows are written as Parquet (replacing what was there) and
-    the name is bound to the stored table; without one the frame is cached.
+    With a path the rows are stored as the next version of the Parquet table
+    there and the name is bound to it; without one the frame is cached.
     """
-    spark = df.sparkSession
     if path is None:
         df = df.persist()
         df.createOrReplaceTempView(name)
         return df
-    df.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    return save_named(df, name, path)
 
 
 def delivered_line_groups(lines: DataFrame, trips: DataFrame, line_keys: list[str] | tuple = (),

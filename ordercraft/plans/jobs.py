@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordercraft.operators import prepare, quality, recipes
 from ordercraft.operators import ratings as rating_ops
 from ordercraft.plans import reports
-from ordercraft.plans.storage import VersionedTable, is_complete, save_named
+from ordercraft.sources.storage import VersionedTable, save_named
 from ordercraft.session import job_dir
 from ordercraft.sources import Tables
 from ordercraft.sources.schemas import CLEAN_TRIPS, RATINGS
@@ -123,16 +123,18 @@ FULL_BATCH = [
 def full_report_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every order, delivery, ingredient and pricing report to its own folder.
 
-    A report whose folder already holds a committed write is skipped, so a
-    rerun after a stop resumes with the first unfinished report. Returns a
-    manifest ``report, path, n_rows`` read back from the stored outputs.
+    Each report is a versioned table below ``out``; a report that already has a
+    committed version is skipped, so a rerun after a stop resumes with the first
+    unfinished report. Returns a manifest ``report, path, n_rows`` read back
+    from the stored outputs.
     """
     out = (out or job_dir(spark, "full_report_batch", folder)).rstrip("/")
     manifest = None
     for name in FULL_BATCH:
-        path = f"{out}/{name}"
-        if not is_complete(spark, path):
-            getattr(reports, name)(spark, folder).write.mode("overwrite").parquet(path)
+        table = VersionedTable(spark, f"{out}/{name}", f"report_{name}")
+        path = table.latest_path()
+        if path is None:
+            getattr(reports, name)(spark, folder).write.mode("errorifexists").parquet(path := table.next_path())
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")
         manifest = part if manifest is None else manifest.unionByName(part)

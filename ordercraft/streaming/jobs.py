@@ -5,10 +5,10 @@ progress in a checkpoint folder, and stores results so that a stopped job
 restarted from its checkpoint neither loses nor repeats rows:
 
 * appends go to Spark's file sink, whose commit log makes them exactly-once;
-* live aggregates run in complete mode and each micro-batch replaces the stored
-  result, so a retried batch rewrites the same rows;
-* outputs written per micro-batch land in a ``batch_id`` partition that a
-  retried batch overwrites.
+* other outputs are written per micro-batch to a ``BatchLog``, which commits each
+  batch once with a marker file, so a retried batch is not recorded twice;
+* live aggregates run in complete mode and readers take the newest committed
+  batch. No writer deletes or overwrites files.
 
 The ``(spark, folder)`` functions run a job until all available input is
 processed (``availableNow``) and return the stored result; the ``start_*``
@@ -25,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordercraft.operators.prepare import clean_lines, clean_trips
 from ordercraft.operators.sessions import shift_sessions
-from ordercraft.plans.storage import exists
 from ordercraft.session import job_dir
 from ordercraft.sources.schemas import CLEAN_TRIPS, RATINGS
+from ordercraft.sources.storage import BatchLog
 from ordercraft.sources.tables import stream_table
 
 
@@ -41,25 +41,16 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Write a micro-batch to ``path`` partitioned by batch id; a retried batch replaces its partition."""
+def _log_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Record each micro-batch once in the batch log at ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        BatchLog(batch.sparkSession, path).write(batch, batch_id)
     return write
 
 
-def _replace_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Replace the stored result with a complete-mode micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id").select(*[f.name for f in schema.fields])
+HOURLY = "window_start timestamp_ntz, window_end timestamp_ntz, n_items bigint"
+DAILY = "rating_date date, n_ratings bigint, avg_rating double"
+DELTAS = "product_id bigint, n_items bigint"
 
 
 # Ingest
@@ -80,7 +71,7 @@ def lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def start_ratings_append(ratings: DataFrame, table: str, quarantine: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Route each micro-batch of ratings: 1 to 5 to ``table``, NULL or out of range to ``quarantine``."""
-    to_table, to_quarantine = _batch_writer(table), _batch_writer(quarantine)
+    to_table, to_quarantine = _log_writer(table), _log_writer(quarantine)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         valid = F.coalesce(F.col("rating").between(1, 5), F.lit(False))
@@ -99,7 +90,7 @@ def ratings_stream_append(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "ratings_stream_append", folder)
     _finish(start_ratings_append(stream_table(spark, folder, "ratings"), f"{root}/ratings", f"{root}/quarantine",
                                  f"{root}/checkpoint"))
-    return _read_batches(spark, f"{root}/ratings", RATINGS)
+    return BatchLog(spark, f"{root}/ratings").read_all(RATINGS)
 
 
 # Live aggregates
@@ -110,7 +101,7 @@ def start_hourly_volume(lines: DataFrame, result: str, checkpoint: str, trigger:
     counts = (lines.where(F.col("order_time").isNotNull())
               .groupBy(F.window("order_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_items"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_items"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_replace_writer(result))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_log_writer(result))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -118,7 +109,7 @@ def start_hourly_volume(lines: DataFrame, result: str, checkpoint: str, trigger:
 def hourly_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "hourly_volume_stream", folder)
     _finish(start_hourly_volume(stream_table(spark, folder, "order_lines"), f"{root}/result", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/result")
+    return BatchLog(spark, f"{root}/result").read_latest(HOURLY)
 
 
 def start_daily_ratings(ratings: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -126,7 +117,7 @@ def start_daily_ratings(ratings: DataFrame, result: str, checkpoint: str, trigge
     daily = (ratings.where(F.col("rating").between(1, 5))
              .groupBy(F.col("rated_at").cast("date").alias("rating_date"))
              .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")))
-    writer = (daily.writeStream.outputMode("complete").foreachBatch(_replace_writer(result))
+    writer = (daily.writeStream.outputMode("complete").foreachBatch(_log_writer(result))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -134,7 +125,7 @@ def start_daily_ratings(ratings: DataFrame, result: str, checkpoint: str, trigge
 def daily_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "daily_rating_stream", folder)
     _finish(start_daily_ratings(stream_table(spark, folder, "ratings"), f"{root}/result", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/result")
+    return BatchLog(spark, f"{root}/result").read_latest(DAILY)
 
 
 def _delivered_stream(trips: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -173,7 +164,7 @@ def start_delivered_by_product(lines: DataFrame, trips: DataFrame, deltas: str,
         condition = (condition & (F.col("_pickup_ts") >= F.col("_order_ts") - delay)
                      & (F.col("_pickup_ts") <= F.col("_order_ts") + delay))
     pairs = line_side.join(trip_side, condition).select("order_id", "product_id")
-    write = _batch_writer(deltas)
+    write = _log_writer(deltas)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         write(batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_items")), batch_id)
@@ -186,9 +177,7 @@ def delivered_by_product_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "delivered_by_product_stream", folder)
     _finish(start_delivered_by_product(stream_table(spark, folder, "order_lines"), stream_table(spark, folder, "trips"),
                                        f"{root}/deltas", f"{root}/checkpoint"))
-    if not exists(spark, f"{root}/deltas"):
-        return spark.createDataFrame([], "product_id bigint, n_items bigint")
-    return (spark.read.parquet(f"{root}/deltas").groupBy("product_id")
+    return (BatchLog(spark, f"{root}/deltas").read_all(DELTAS).groupBy("product_id")
             .agg(F.sum("n_items").cast("long").alias("n_items")))
 
 
@@ -198,11 +187,11 @@ def start_trip_landing(trips: DataFrame, landing: str, checkpoint: str, trigger:
     cleaned = clean_trips(trips)
     delivered = cleaned.where(F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull()
                               & F.col("duration_min").isNotNull())
-    writer = delivered.writeStream.foreachBatch(_batch_writer(landing)).option("checkpointLocation", checkpoint)
+    writer = delivered.writeStream.foreachBatch(_log_writer(landing)).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def courier_shift_sessions(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "courier_shift_sessions", folder)
     _finish(start_trip_landing(stream_table(spark, folder, "trips"), f"{root}/landing", f"{root}/checkpoint"))
-    return shift_sessions(_read_batches(spark, f"{root}/landing", CLEAN_TRIPS).distinct())
+    return shift_sessions(BatchLog(spark, f"{root}/landing").read_all(CLEAN_TRIPS).distinct())

@@ -9,12 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercraft.plans import jobs
-from ordercraft.plans.storage import VersionedTable
+from ordercraft.sources.storage import BatchLog, VersionedTable
 from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_LINES, RATINGS
 from ordercraft.sources.tables import SchemaMismatch, read_table
 from ordercraft.streaming import jobs as streaming
 
 
+def test_batch_log_records_a_retried_batch_once(spark):
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="ordercraft-log-") + "/log")
+    rows = spark.createDataFrame([(1, 2)], "product_id bigint, n_items bigint")
+    log.write(rows, 0)
+    log.write(rows, 0)
+    log.write(rows, 1)
+    assert log.read_all(streaming.DELTAS).count() == 2
+    assert sorted(log.committed()) == [0, 1]
+
+
 def test_staging_reruns_replace(spark, fixture_dir):
     first = jobs.stage_tables(spark, fixture_dir).count()
     second = jobs.stage_tables(spark, fixture_dir).count()
@@ -90,7 +100,7 @@ def test_hourly_stream_counts_late_rows(spark):
                           ORDER_LINES).coalesce(1).write.parquet(f"{source}/b")
     lines = spark.readStream.schema(ORDER_LINES).parquet(f"{source}/*")
     streaming.start_hourly_volume(lines, f"{out}/result", f"{out}/checkpoint").awaitTermination()
-    got = {r.window_start: r.n_items for r in spark.read.parquet(f"{out}/result").collect()}
+    got = {r.window_start: r.n_items for r in BatchLog(spark, f"{out}/result").read_latest(streaming.HOURLY).collect()}
     assert got == {dt.datetime(2022, 1, 1, 12): 2, dt.datetime(2022, 1, 1, 17): 1}
 
 
@@ -109,6 +119,6 @@ def test_stream_join_with_a_lateness_bound(spark, fixture_dir):
         f"{fixture_dir}/trips.parquet/*.parquet")
     streaming.start_delivered_by_product(lines, trips, f"{out}/deltas", f"{out}/checkpoint",
                                          max_delay="6 hours").awaitTermination()
-    got = {r.product_id: r.n for r in spark.read.parquet(f"{out}/deltas").groupBy("product_id")
-           .agg(F.sum("n_items").alias("n")).collect()}
+    got = {r.product_id: r.n for r in BatchLog(spark, f"{out}/deltas").read_all(streaming.DELTAS)
+           .groupBy("product_id").agg(F.sum("n_items").alias("n")).collect()}
     assert got == {1: 3, 2: 3, 3: 1}
