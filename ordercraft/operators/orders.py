@@ -92,7 +92,7 @@ def change_split(lines: DataFrame, trips: DataFrame, raw_flags: bool = False) ->
     """``customer_id, n_changed, n_unchanged`` over delivered lines, sorted by customer.
 
     By default a line is changed when either parsed list is non-empty and the two
-    counts are disjoint. ``raw_flags=True`` applies the original raw-text tests,
+    counts are disjoint. ``raw_flags=True`` applies the literal raw-text tests,
     which are evaluated independently.
     """
     if raw_flags:
