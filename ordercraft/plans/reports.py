@@ -345,6 +345,10 @@ def order_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_funnel(t.order_lines, t.trips, t.ratings)
 
 
+def customer_retention_30d(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_retention_30d(_t(spark, folder).order_lines)
+
+
 def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_pair_counts(_t(spark, folder).order_lines)
 

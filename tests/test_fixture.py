@@ -123,3 +123,8 @@ def test_options(spark, fixture_dir):
     delivered = pricing.revenue_with_extras(t.order_lines, t.trips, t.products, t.prices,
                                             extras_scope="delivered", component_fees=fees)
     assert delivered.first()[0] == Decimal("72.00")
+
+
+def test_retention(run):
+    import datetime as dt
+    assert rows(run("customer_retention_30d")) == [(dt.date(2021, 1, 1), 3, 2, 2 / 3)]
