@@ -122,3 +122,16 @@ def test_stream_join_with_a_lateness_bound(spark, fixture_dir):
     got = {r.product_id: r.n for r in BatchLog(spark, f"{out}/deltas").read_all(streaming.DELTAS)
            .groupBy("product_id").agg(F.sum("n_items").alias("n")).collect()}
     assert got == {1: 3, 2: 3, 3: 1}
+
+
+def test_stage_caches_or_stores_under_a_name(spark, fixture_dir):
+    from ordercraft.operators.prepare import clean_trips, stage
+    trips = clean_trips(read_table(spark, fixture_dir, "trips"))
+    cached = stage(trips, "trips_cached")
+    assert spark.table("trips_cached").count() == 5
+    cached.unpersist()
+    root = tempfile.mkdtemp(prefix="ordercraft-stage-") + "/trips"
+    stage(trips, "trips_stored", root)
+    stored = stage(trips.where(F.col("order_id") < 3), "trips_stored", root)
+    assert stored.count() == spark.table("trips_stored").count() == 2
+    assert VersionedTable(spark, root, "trips_stored").latest_path().endswith("v=2")
