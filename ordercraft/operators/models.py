@@ -16,15 +16,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.functions.text import id_list
 from ordercraft.functions.timecols import lead_minutes
-from ordercraft.operators.prepare import delivered_trip_rows
+from ordercraft.operators.prepare import delivered_trip_rows, list_column
 from ordercraft.operators.reports import customer_summary
 
 
 def _order_features(lines: DataFrame) -> DataFrame:
     """Per order: item count, changed items and the earliest order time."""
-    changed = (F.size(id_list("exclusions")) > 0) | (F.size(id_list("extras")) > 0)
+    changed = (F.size(list_column(lines, "exclusions")) > 0) | (F.size(list_column(lines, "extras")) > 0)
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"), F.count_if(changed).alias("n_changed"),
         F.min("order_time").alias("order_time"))

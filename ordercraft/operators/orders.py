@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.functions.text import id_list
 from ordercraft.functions.timecols import weekday_name
-from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, rows_at_max
+from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, list_column, rows_at_max
 
 
 def _one(c: str = "n") -> F.Column:
@@ -72,7 +71,7 @@ def largest_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def _with_change_flags(lines: DataFrame) -> DataFrame:
-    ex, xt = F.size(id_list("exclusions")), F.size(id_list("extras"))
+    ex, xt = F.size(list_column(lines, "exclusions")), F.size(list_column(lines, "extras"))
     return lines.select("order_id", "customer_id",
                         ((ex > 0) | (xt > 0)).alias("_changed"), ((ex > 0) & (xt > 0)).alias("_both"))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 from pyspark.sql.window import Window
 
 from ordercraft.sources.storage import save_named
@@ -17,13 +18,30 @@ TRIP_COLUMNS = ["order_id", "courier_id", "pickup_time", "distance_km", "duratio
 RECORD_ORDER = ["order_id", "product_id", "exclusions", "extras", "customer_id", "order_time"]
 
 
+def list_column(lines: DataFrame, column: str) -> Column:
+    """The id list of ``column``: parsed from the raw text, or taken as it is when the
+    lines were already cleaned (staged lines carry ``array<int>``)."""
+    if isinstance(lines.schema[column].dataType, ArrayType):
+        return F.col(column)
+    return id_list(column)
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Parse ``exclusions`` and ``extras`` into ``array<int>``; every row and other column is kept."""
-    return lines.withColumns({"exclusions": id_list("exclusions"), "extras": id_list("extras")})
+    """Parse ``exclusions`` and ``extras`` into ``array<int>``; every row and other column is kept.
+
+    Already cleaned lines pass through unchanged.
+    """
+    return lines.withColumns({"exclusions": list_column(lines, "exclusions"),
+                              "extras": list_column(lines, "extras")})
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
-    """Typed trips: pickup timestamp, distance in km, whole minutes and a cancellation reason or NULL."""
+    """Typed trips: pickup timestamp, distance in km, whole minutes and a cancellation reason or NULL.
+
+    Already cleaned trips (with ``distance_km``) pass through unchanged.
+    """
+    if "distance_km" in trips.columns:
+        return trips.select(*TRIP_COLUMNS)
     return trips.select(
         "order_id", "courier_id",
         parse_pickup("pickup_time").alias("pickup_time"),
@@ -102,6 +120,11 @@ def with_record_id(lines: DataFrame, num_partitions: int | None = None) -> DataF
                     .alias("record_id"), *LINE_COLUMNS))
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """Lines with ``record_id``: staged lines keep theirs, raw lines are numbered."""
+    return lines if "record_id" in lines.columns else with_record_id(lines)
+
+
 def numbered_clean_lines(lines: DataFrame) -> DataFrame:
     """Lines numbered on their raw text, then parsed."""
     return clean_lines(with_record_id(lines))
@@ -124,7 +147,7 @@ def explode_recipes(recipes: DataFrame) -> DataFrame:
 def explode_list(numbered_lines: DataFrame, column: str) -> DataFrame:
     """One row per parsed id of ``column`` on each numbered line: ``record_id, product_id, component_id``."""
     return numbered_lines.select("record_id", "product_id",
-                                 F.explode(id_list(column)).alias("component_id"))
+                                 F.explode(list_column(numbered_lines, column)).alias("component_id"))
 
 
 def explode_extras(numbered_lines: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.functions.text import id_list
-from ordercraft.operators.prepare import delivered_trip_rows, recipe_arrays, recipe_components, rows_at_max
+from ordercraft.operators.prepare import (
+    delivered_trip_rows, list_column, recipe_arrays, recipe_components, rows_at_max,
+)
 
 # Above this many components the in-row name lookup gives way to a join.
 NAME_MAP_LIMIT = 100_000
@@ -25,7 +26,7 @@ def _frequency(lines: DataFrame, components: DataFrame, column: str) -> DataFram
     Ids are counted per id first (at most one row per component per task leaves
     the map side), then named and merged by name.
     """
-    per_id = (lines.select(F.explode(id_list(column)).alias("component_id"))
+    per_id = (lines.select(F.explode(list_column(lines, column)).alias("component_id"))
               .groupBy("component_id").agg(F.count(F.lit(1)).alias("n")))
     return (per_id.join(components.select("component_id", "component_name"), "component_id")
             .groupBy("component_name").agg(F.sum("n").cast("long").alias("n")))
@@ -82,7 +83,8 @@ def line_labels(numbered_lines: DataFrame, products: DataFrame, components: Data
     are exploded, joined to the components and gathered per line.
     """
     lines = numbered_lines.select("record_id", "customer_id", "product_id", "order_time",
-                                  id_list("exclusions").alias("_ex"), id_list("extras").alias("_xt"))
+                                  list_column(numbered_lines, "exclusions").alias("_ex"),
+                                  list_column(numbered_lines, "extras").alias("_xt"))
     lines = lines.join(products.select("product_id", "product_name"), "product_id")
     if _small_dimension(components, name_map_limit):
         names = F.col("_names")
@@ -116,8 +118,8 @@ def line_components(numbered_lines: DataFrame, products: DataFrame, recipes: Dat
     (': ' with ``style='menu'``). Lines of unknown products or with nothing left
     are absent. The per-product recipe array joins the lines on ``product_id``.
     """
-    lines = (numbered_lines.select("record_id", "product_id", id_list("exclusions").alias("_ex"),
-                                   id_list("extras").alias("_xt"))
+    lines = (numbered_lines.select("record_id", "product_id", list_column(numbered_lines, "exclusions").alias("_ex"),
+                                   list_column(numbered_lines, "extras").alias("_xt"))
              .join(products.select("product_id", "product_name"), "product_id")
              .join(recipe_arrays(recipes, components), "product_id"))
     kept = F.filter("recipe", lambda c: ~F.array_contains(F.col("_ex"), c["component_id"]))
@@ -140,7 +142,8 @@ def _line_configs(lines: DataFrame, trips: DataFrame | None, by_day: bool) -> Da
     """
     if trips is not None:
         lines = lines.join(delivered_trip_rows(trips).select("order_id").distinct(), "order_id", "left_semi")
-    keys = [F.col("product_id"), id_list("exclusions").alias("_ex"), id_list("extras").alias("_xt")]
+    keys = [F.col("product_id"), list_column(lines, "exclusions").alias("_ex"),
+            list_column(lines, "extras").alias("_xt")]
     if by_day:
         keys.append(F.col("order_time").cast("date").alias("order_date"))
     return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))

@@ -120,21 +120,41 @@ FULL_BATCH = [
 ]
 
 
+def _stage_once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """The committed staged table at ``root``, built and stored first when there is none."""
+    table = VersionedTable(spark, root, name)
+    path = table.latest_path()
+    if path is None:
+        return table.commit(build())
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def full_report_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every order, delivery, ingredient and pricing report to its own folder.
 
-    Each report is a versioned table below ``out``; a report that already has a
-    committed version is skipped, so a rerun after a stop resumes with the first
-    unfinished report. Returns a manifest ``report, path, n_rows`` read back
-    from the stored outputs.
+    The raw lines and trips are parsed once: cleaned, numbered lines and cleaned
+    trips are staged first and every report reads them instead of the raw text.
+    Each report is a versioned table below ``out``; a report (or staged input)
+    that already has a committed version is skipped, so a rerun after a stop
+    resumes with the first unfinished one. Returns a manifest
+    ``report, path, n_rows`` read back from the stored outputs.
     """
     out = (out or job_dir(spark, "full_report_batch", folder)).rstrip("/")
+    raw = Tables(spark, folder)
+    staged = Tables(spark, folder, staged={
+        "order_lines": _stage_once(spark, f"{out}/_staged/lines", "batch_lines",
+                                   lambda: prepare.numbered_clean_lines(raw.order_lines)),
+        "trips": _stage_once(spark, f"{out}/_staged/trips", "batch_trips", lambda: prepare.clean_trips(raw.trips)),
+    })
     manifest = None
     for name in FULL_BATCH:
         table = VersionedTable(spark, f"{out}/{name}", f"report_{name}")
         path = table.latest_path()
         if path is None:
-            getattr(reports, name)(spark, folder).write.mode("errorifexists").parquet(path := table.next_path())
+            path = table.next_path()
+            getattr(reports, name)(spark, folder, staged).write.mode("errorifexists").parquet(path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")
         manifest = part if manifest is None else manifest.unionByName(part)

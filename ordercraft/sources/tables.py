@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,13 +47,20 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
 
 @dataclass
 class Tables:
-    """Lazy access to the raw tables of one folder, read with declared schemas."""
+    """Lazy access to the raw tables of one folder, read with declared schemas.
+
+    ``staged`` replaces tables by frames already prepared, such as cleaned and
+    numbered lines stored once for many reports.
+    """
 
     spark: SparkSession
     folder: str
     verify: bool = False
+    staged: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.staged:
+            return self.staged[name]
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name, self.verify)
         raise AttributeError(name)

@@ -135,3 +135,14 @@ def test_stage_caches_or_stores_under_a_name(spark, fixture_dir):
     stored = stage(trips.where(F.col("order_id") < 3), "trips_stored", root)
     assert stored.count() == spark.table("trips_stored").count() == 2
     assert VersionedTable(spark, root, "trips_stored").latest_path().endswith("v=2")
+
+
+def test_full_batch_on_staged_inputs_matches_raw_reports(spark, data_dir):
+    from ordercraft.plans import reports
+    from tests.compare import diff_rows
+    folder = f"{data_dir}/odd"
+    out = tempfile.mkdtemp(prefix="ordercraft-batch-odd-")
+    for row in jobs.full_report_batch(spark, folder, out).collect():
+        stored = [tuple(r) for r in spark.read.parquet(row.path).collect()]
+        direct = [tuple(r) for r in getattr(reports, row.report)(spark, folder).collect()]
+        assert not diff_rows(stored, direct), row.report
