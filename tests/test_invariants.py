@@ -44,3 +44,21 @@ def test_record_ids_do_not_depend_on_partitioning(spark, data_dir):
     assert tuple(ids) == (1, n, n)
     cols = ["record_id", "order_id", "product_id", "exclusions", "extras", "customer_id", "order_time"]
     assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
+
+
+def test_sessions_cross_midnight_and_idle_days(spark):
+    import datetime as dt
+    from ordercraft.operators.sessions import shift_sessions
+    from ordercraft.sources.schemas import CLEAN_TRIPS
+    t = dt.datetime.fromisoformat
+    # Made-up pickups of two couriers: 50 minutes across midnight stays one session, exactly
+    # 60 minutes joins, 61 minutes splits, and a busy courier's trips span idle days.
+    pickups = [(1, 7, "2022-01-01 23:30:00"), (2, 7, "2022-01-02 00:20:00"), (3, 7, "2022-01-02 01:20:00"),
+               (4, 7, "2022-01-02 02:21:00"), (5, 7, "2022-01-05 09:00:00"), (6, 7, "2022-01-05 09:00:00"),
+               (7, 8, "2022-01-02 00:10:00"), (8, None, "2022-01-02 00:10:00")]
+    rows = [(o, c, t(p), None, 10, None) for o, c, p in pickups]
+    got = sorted(tuple(r) for r in shift_sessions(spark.createDataFrame(rows, CLEAN_TRIPS)).collect())
+    assert got == [(7, t("2022-01-01 23:30:00"), t("2022-01-02 01:20:00"), 3),
+                   (7, t("2022-01-02 02:21:00"), t("2022-01-02 02:21:00"), 1),
+                   (7, t("2022-01-05 09:00:00"), t("2022-01-05 09:00:00"), 2),
+                   (8, t("2022-01-02 00:10:00"), t("2022-01-02 00:10:00"), 1)]
