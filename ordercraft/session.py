@@ -60,6 +60,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for one job over one input folder, stable across reruns."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    """Folder for one job over one input folder, stable across reruns of one library version.
+
+    The version is part of the key, so stream checkpoints and finished batch
+    outputs of an older version are never resumed by a newer one.
+    """
+    from ordercraft import __version__
+    tag = hashlib.sha1(f"{__version__}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{tag}"
