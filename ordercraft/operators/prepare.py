@@ -90,6 +90,12 @@ def delivered_orders(trips: DataFrame) -> DataFrame:
     return delivered_trip_rows(trips).groupBy("order_id").agg(F.count(F.lit(1)).alias("n_trips"))
 
 
+def _shuffle_partitions(df: DataFrame, fallback: int = 200) -> int:
+    """The session's shuffle partition count, or ``fallback`` when it is not a number."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(fallback))
+    return int(value) if str(value).isdigit() else fallback
+
+
 def with_record_id(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Number lines 1..N in ``RECORD_ORDER`` (NULLs first) without gaps.
 
@@ -101,8 +107,7 @@ def with_record_id(lines: DataFrame, num_partitions: int | None = None) -> DataF
     take consecutive ids in either order; everything else is fixed by the data,
     not by file order, partitioning or run.
     """
-    spark = lines.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or _shuffle_partitions(lines)
     order = [F.col(c).asc_nulls_first() for c in RECORD_ORDER]
     low_bits = (1 << 33) - 1
     tagged = (lines.select(*LINE_COLUMNS)
