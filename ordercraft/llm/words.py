@@ -43,6 +43,12 @@ _POWERS = _powers(_MULTIPLIER, _BUFFER_BYTES)
 _INVERSE_POWERS = _powers(_INVERSE, _BUFFER_BYTES)
 
 
+def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
+    if count <= _BUFFER_BYTES:
+        return _POWERS, _INVERSE_POWERS
+    return _powers(_MULTIPLIER, count), _powers(_INVERSE, count)
+
+
 def in_buffers(sizes: np.ndarray, limit: int = _BUFFER_BYTES, most: int = 1 << 30) -> list[tuple[int, int]]:
     """Cut consecutive texts into ranges of at most `limit` bytes and `most` texts; a longer text is a range of its own."""
     ranges, first, total = [], 0, 0
@@ -56,15 +62,21 @@ def in_buffers(sizes: np.ndarray, limit: int = _BUFFER_BYTES, most: int = 1 << 3
     return ranges
 
 
+def stretch_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hash of each stretch of `codes` from one start (the first is 0) to the next."""
+    powers, inverse = _power_tables(len(codes))
+    sums = np.cumsum((codes + np.uint64(1)) * powers[: len(codes)])
+    ends = np.append(starts[1:], len(codes))
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return mix((sums[ends - 1] - before) * inverse[starts]) + (ends - starts).astype(np.uint64)
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word of every text, and where each text's words start (one entry more than texts)."""
     if not texts:
         return np.zeros(0, np.uint64), np.zeros(1, np.int64)
     buffer = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
-    if len(buffer) <= _BUFFER_BYTES:
-        powers, inverse = _POWERS, _INVERSE_POWERS
-    else:
-        powers, inverse = _powers(_MULTIPLIER, len(buffer)), _powers(_INVERSE, len(buffer))
+    powers, inverse = _power_tables(len(buffer))
     space = _IS_SPACE[buffer]
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     ends = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
