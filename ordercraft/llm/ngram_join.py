@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.components import connected_components
+from ordercraft.llm.components import connect_lists
+from ordercraft.llm.marks import marked, marks_of
 from ordercraft.llm.steps import Steps
 from ordercraft.llm.words import shingle_sets
 
@@ -168,8 +169,7 @@ def _whole_sets(size: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = wanted.value
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(marks[ids & (len(marks) - 1)]))
+            batch = batch.filter(pa.array(marked(marks, batch.column("id").to_numpy(zero_copy_only=False))))
             sets = shingle_sets(_column(batch, "text"), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
@@ -178,16 +178,6 @@ def _whole_sets(size: int, wanted):
     return run
 
 
-def _marks_of(ids: DataFrame, bits: int = 22) -> np.ndarray:
-    """A filter of fixed size: true at the lowest `bits` bits of every id (and, by chance, of others)."""
-    words = ids.select(F.expr(f"id & {(1 << bits) - 1}").alias("at")).groupBy(F.expr("at div 32").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(at % 32 as int)))").alias("marks"))
-    found = words.toPandas()
-    marks = np.zeros((1 << bits) // 32, np.uint32)
-    marks[found["word"].to_numpy(np.int64)] = found["marks"].to_numpy(np.int64)
-    return np.unpackbits(marks.view(np.uint8), bitorder="little").astype(bool)
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
@@ -236,37 +226,21 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     lists = postings.groupBy("shingle").agg(
         F.sum("n_sets").alias("n_sets"), F.min("n").alias("least_n")).where("n_sets > 1")
     items = steps.keep(postings.drop("n_sets").join(lists.drop("n_sets"), "shingle").where(enough("n - at", "n + least_n"))
-                       .join(members, "prefix_key").select("shingle", "id", "n", "at"))
-    centres = items.groupBy("shingle").agg(F.min(F.struct("at", "n", "id")).alias("c"), F.count("*").alias("k")).where(
-        "k > 1").select("shingle", "c.*").toDF("shingle", "c_at", "c_n", "c_id")
-    wanted = spark.sparkContext.broadcast(_marks_of(items))
+                       .join(members, "prefix_key").select(F.col("shingle").alias("key"), "id", F.struct("at", "n").alias("data")))
+    wanted = spark.sparkContext.broadcast(marks_of(items.select("id")))
     whole = steps.keep(docs.where("id is not null").mapInArrow(
         _whole_sets(shingle_words, wanted), "id long, shingles array<long>")
         .join(items.select("id").distinct(), "id").dropDuplicates(["id"]))
 
-    def candidates(pairs: DataFrame) -> DataFrame:
-        return pairs.where("c_id <> id").where(enough("c_n - c_at", "n + c_n")).where(
-            enough("n - at", "n + c_n")).select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b")).distinct()
-
-    near_centre = steps.keep(candidates(items.join(centres, "shingle")))
-    links = steps.keep(_verified(near_centre, whole, percent))
-    joined = steps.keep(connected_components(links, steps))
-
-    # What is still apart from the centre of its list meets the whole list.
-    placed = steps.keep(items.join(joined, F.col("id") == F.col("node"), "left").select(
-        "shingle", "id", "n", "at", F.coalesce("component", "id").alias("component")))
-    centre_of = placed.groupBy("shingle").agg(F.min(F.struct("at", "n", "id", "component")).alias("c")).select(
-        "shingle", F.col("c.component").alias("centre"))
-    apart = placed.join(centre_of, "shingle").where("component <> centre").select(
-        "shingle", F.col("id").alias("c_id"), F.col("n").alias("c_n"), F.col("at").alias("c_at"),
-        F.col("component").alias("c_component"))
-    rest = candidates(placed.join(apart, "shingle").where("component <> c_component")).join(near_centre, ["a", "b"], "left_anti")
-    more = steps.keep(_verified(rest, whole, percent))
-    components = steps.keep(connected_components(links.union(more), steps))
+    def near(x: str, y: str) -> str:
+        return " and ".join(enough(f"{z}.n - {z}.at", f"{x}.n + {y}.n") for z in (x, y))
+
+    # Of a list, the item with the fewest rarer shingles is nearest to what all copies share.
+    components = connect_lists(items, near, lambda pairs: _verified(pairs, whole, percent), steps)
 
     least = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "set_id").alias("component_id"))
-    steps.release(postings, items, whole, near_centre, links, joined, placed, more)
+    steps.release(postings, items, whole)
     return profiles.select("id", "n", "set_key").join(least, "set_key", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
