@@ -49,31 +49,32 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
 
 
 def connect_lists(items: DataFrame, near: Callable[[str, str], str], verify: Callable[[DataFrame], DataFrame],
-                  steps: Steps) -> DataFrame:
+                  steps: Steps, near_centre: Callable[[str, str], str] | None = None) -> DataFrame:
     """Components of the links between items that share a list, without forming all pairs of a list.
 
     `items` has ``key`` (the list), ``id`` and ``data``, a struct whose order puts
     the most central item of a list first. `near` gives the condition on two data
-    columns under which a pair is worth verifying, and `verify` keeps the pairs
+    columns under which a pair is worth verifying (`near_centre`, if given, that
+    for a pair with a centre), and `verify` keeps the pairs
     (a, b) that link. Each item first meets the centre of its list. What is then
     in another component than the centre meets the whole list, so every link between
     different components is found.
     """
 
-    def pairs(joined: DataFrame) -> DataFrame:
-        return joined.where("id <> other").where(near("data", "other_data")).select(
+    def pairs(joined: DataFrame, worth: Callable[[str, str], str]) -> DataFrame:
+        return joined.where("id <> other").where(worth("data", "other_data")).select(
             F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
     centres = items.groupBy("key").agg(F.min(F.struct("data", "id")).alias("c"), F.count("*").alias("n")).where("n > 1")
-    near_centre = steps.keep(pairs(items.join(centres.select(
-        "key", F.col("c.id").alias("other"), F.col("c.data").alias("other_data")), "key")))
-    links = steps.keep(verify(near_centre))
+    with_centre = steps.keep(pairs(items.join(centres.select(
+        "key", F.col("c.id").alias("other"), F.col("c.data").alias("other_data")), "key"), near_centre or near))
+    links = steps.keep(verify(with_centre))
     placed = steps.keep(items.join(connected_components(links, steps), F.col("id") == F.col("node"), "left").select(
         "key", "id", "data", F.coalesce("component", "id").alias("component")))
     centre = placed.groupBy("key").agg(F.min(F.struct("data", "id", "component")).alias("c")).select(
         "key", F.col("c.component").alias("centre"))
     apart = placed.join(centre, "key").where("component <> centre").select(
         "key", F.col("id").alias("other"), F.col("data").alias("other_data"), F.col("component").alias("other_component"))
-    rest = pairs(placed.join(apart, "key").where("component <> other_component"))
-    more = steps.keep(verify(rest.join(near_centre, ["a", "b"], "left_anti")))
+    rest = pairs(placed.join(apart, "key").where("component <> other_component"), near)
+    more = steps.keep(verify(rest.join(with_centre, ["a", "b"], "left_anti")))
     return steps.keep(connected_components(links.union(more), steps))
