@@ -133,7 +133,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         "id is not null and label in (0, 1)").where(~held_out("id"))
     chosen = bounded_sample(known, "id", "label", rows_per_label)
-    sample = rows.join(chosen, "id").toArrow()
+    sample = rows.join(F.broadcast(chosen), "id").toArrow()  # of bounded size
     model = None
     if sample.num_rows and len(set(sample.column("label").to_pylist())) == 2:
         order = np.argsort(sample.column("id").to_numpy(), kind="stable")
