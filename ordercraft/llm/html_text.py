@@ -122,8 +122,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     Returns all rows and columns; an earlier column ``text`` is replaced. A null or
     empty page, and one without words, has an empty text.
     """
-    sample = pages.where(F.col(html_col).rlike("(?i)<(article|main)\\b")).orderBy(
-        F.xxhash64(id_col), id_col).select(F.col(html_col).alias("html")).limit(learn_from)
+    marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)\\b"))
+    chosen = marked.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(learn_from)
+    sample = marked.join(F.broadcast(chosen), id_col).select(F.col(html_col).alias("html"))  # of bounded size
     weights = dict(TagWeights().learn(sorted(row["html"] for row in sample.collect())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
