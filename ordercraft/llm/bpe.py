@@ -19,13 +19,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.words import in_buffers, stretch_hashes
+from ordercraft.llm.words import parts_of, stretch_hashes
 
 _STRETCH = 128  # characters that one lane of the scan steps through
 _CHARS_AT_ONCE = 1 << 20
@@ -288,18 +287,11 @@ def _vocabulary(ranks) -> Vocabulary:
     return _vocabularies[digest]
 
 
-def _parts(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with at most `limit` bytes in a column, so that memory does not grow with the batch."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    for first, last in in_buffers(sizes, limit):
-        yield batch.slice(first, last - first)
-
-
 def _encoded(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
         for batch in batches:
-            for part in _parts(batch, "text", _CHARS_AT_ONCE):
+            for part in parts_of(batch, "text", _CHARS_AT_ONCE):
                 ids = vocabulary.encode([t or "" for t in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
@@ -310,7 +302,7 @@ def _decoded(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks)
         for batch in batches:
-            for part in _parts(batch, "ids", 4 * _CHARS_AT_ONCE):
+            for part in parts_of(batch, "ids", 4 * _CHARS_AT_ONCE):
                 texts = [vocabulary.decode(np.frombuffer(x, "<u4").astype(np.int64)) for x in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
 

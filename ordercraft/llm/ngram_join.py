@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from ordercraft.llm.components import connect_lists
 from ordercraft.llm.marks import marked, marks_of
 from ordercraft.llm.steps import Steps
-from ordercraft.llm.words import shingle_sets
+from ordercraft.llm.words import parts_of, shingle_sets
 
 #: Shingles counted in memory before their counts are sent on.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_500_000
 #: Bits that mark shingles of more than one document. If most are set, more shingles are compared than need be.
 REPEATED_BITS = 27
 #: The most shingles whose counts set the order; the others count as equally rare.
@@ -58,7 +58,7 @@ def _shingle_counts(size: int, slice_bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = [], 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole, "text")):
             for found in shingle_sets(_column(batch, "text"), size):
                 sets.append(found)
                 held += len(found)
@@ -143,7 +143,7 @@ def _prefixes(size: int, percent: int, order):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = order.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole, "text")):
             rows = {"n": [], "set_key": [], "prefix_key": [], "shingles": [], "positions": []}
             for found in shingle_sets(_column(batch, "text"), size):
                 n = len(found)
@@ -168,7 +168,7 @@ def _whole_sets(size: int, wanted):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = wanted.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts_of(whole, "text")):
             batch = batch.filter(pa.array(marked(marks, batch.column("id").to_numpy(zero_copy_only=False))))
             sets = shingle_sets(_column(batch, "text"), size)
             yield pa.RecordBatch.from_arrays(

@@ -7,7 +7,11 @@ a run of characters other than ASCII white space; A-Z count as a-z.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
@@ -62,6 +66,13 @@ def in_buffers(sizes: np.ndarray, limit: int = _BUFFER_BYTES, most: int = 1 << 3
     return ranges
 
 
+def parts_of(batch: pa.RecordBatch, column: str, limit: int = _BUFFER_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most `limit` bytes in a column, so that memory does not grow with the batch."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    for first, last in in_buffers(sizes, limit):
+        yield batch.slice(first, last - first)
+
+
 def stretch_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """64-bit hash of each stretch of `codes` from one start (the first is 0) to the next."""
     powers, inverse = _power_tables(len(codes))
