@@ -7,13 +7,15 @@ read back. Reruns replace their tables instead of appending to them.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.operators import prepare, quality, recipes
 from ordercraft.operators import ratings as rating_ops
 from ordercraft.plans import reports
-from ordercraft.sources.storage import VersionedTable, save_named
+from ordercraft.sources.storage import VersionedTable, finish_run, list_runs, save_named
 from ordercraft.session import job_dir
 from ordercraft.sources import Tables
 from ordercraft.sources.schemas import CLEAN_TRIPS, RATINGS
@@ -109,15 +111,15 @@ def trips_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
                        VersionedTable(spark, f"{root}/conflicts", "trips_conflicts"))
 
 
-# Reports written by the full batch, each to its own folder.
-FULL_BATCH = [
-    "item_count", "customer_count", "order_count", "deliveries_by_courier", "delivered_by_product",
-    "customer_product_mix", "largest_orders", "change_split", "both_changes", "volume_by_hour",
-    "volume_by_weekday", "signups_by_week", "pickup_lead_by_courier", "prep_time_by_order_size",
-    "distance_by_customer", "duration_range", "trip_speed", "success_rate", "standard_components",
-    "extra_frequency", "exclusion_frequency", "line_labels", "line_components", "component_usage",
-    "revenue", "revenue_with_extras", "net_revenue", "order_profit", "courier_scorecard", "customer_summary",
-]
+# Jobs of the reports module that prepare or inspect raw text instead of reporting.
+NOT_REPORTS = {"clean_lines", "clean_trips", "delivered_trips", "with_record_id", "normalize_names", "explode_recipes",
+               "explode_extras", "explode_exclusions", "recipe_components", "raw_quality_report", "change_split_raw_flags"}
+
+
+def batch_reports() -> list[str]:
+    """Every order, delivery, ingredient and pricing report of the reports module."""
+    return [name for name, job in vars(reports).items() if inspect.isfunction(job) and job.__module__ == reports.__name__
+            and not name.startswith("_") and name not in NOT_REPORTS]
 
 
 def _stage_once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
@@ -136,12 +138,17 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
 
     The raw lines and trips are parsed once: cleaned, numbered lines and cleaned
     trips are staged first and every report reads them instead of the raw text.
-    Each report is a versioned table below ``out``; a report (or staged input)
-    that already has a committed version is skipped, so a rerun after a stop
-    resumes with the first unfinished one. Returns a manifest
+    Each run has a folder ``run=<n>`` below ``out``. A run that was stopped is taken
+    up where it ended; after a finished one, the next call starts anew from
+    the tables as they are then. Returns a manifest
     ``report, path, n_rows`` read back from the stored outputs.
     """
     out = (out or job_dir(spark, "full_report_batch", folder)).rstrip("/")
+    runs = list_runs(spark, out)
+    number = max(runs, default=1)
+    if runs.get(number):
+        number += 1
+    out = f"{out}/run={number}"
     raw = Tables(spark, folder)
     staged = Tables(spark, folder, staged={
         "order_lines": _stage_once(spark, f"{out}/_staged/lines", "batch_lines",
@@ -149,7 +156,7 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
         "trips": _stage_once(spark, f"{out}/_staged/trips", "batch_trips", lambda: prepare.clean_trips(raw.trips)),
     })
     manifest = None
-    for name in FULL_BATCH:
+    for name in batch_reports():
         table = VersionedTable(spark, f"{out}/{name}", f"report_{name}")
         path = table.latest_path()
         if path is None:
@@ -158,4 +165,5 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")
         manifest = part if manifest is None else manifest.unionByName(part)
+    finish_run(spark, out)
     return manifest

@@ -51,6 +51,9 @@ def work_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app_id = spark.sparkContext.applicationId
     if app_id not in _LOCAL_WORK_DIRS:
         folder = tempfile.mkdtemp(prefix="ordercraft-")

@@ -49,6 +49,17 @@ def list_versions(spark: SparkSession, root: str, committed: bool = True) -> lis
     return sorted(found)
 
 
+def list_runs(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Runs ``run=<n>`` below ``root`` and whether each is finished."""
+    return {int(name[4:]): exists(spark, f"{root}/{name}/_FINISHED") for name in _children(spark, root)
+            if name.startswith("run=") and name[4:].isdigit()}
+
+
+def finish_run(spark: SparkSession, folder: str) -> None:
+    fs, marker = _fs_path(spark, f"{folder}/_FINISHED")
+    fs.createNewFile(marker)
+
+
 class VersionedTable:
     """A table stored as immutable versions ``<root>/v=<n>``, bound to ``name`` when read.
 

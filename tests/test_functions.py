@@ -8,6 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from ordercraft.functions import text
 from ordercraft.functions.numeric import speed_kmh
 from ordercraft.functions.text import (
     clean_cancellation, id_list, parse_distance_km, parse_duration_min, parse_pickup,
@@ -82,3 +83,11 @@ def test_speed_rounds_once_half_up(spark):
         hundredths = int(exact * 100 + Fraction(1, 2))
         assert s == hundredths / 100
     assert df.select(speed_kmh(F.lit(Decimal("5")).cast("decimal(10,3)"), F.lit(0))).first()[0] is None
+
+
+def test_white_space_of_any_kind_counts_as_blank(spark):
+    rows = spark.createDataFrame([("\t",), ("null\t",), (" \n",), ("Late\t",), (None,)], "t string")
+    got = [tuple(r) for r in rows.select(text.clean_cancellation("t"), text.is_null_text("t")).collect()]
+    assert got == [(None, False), (None, True), (None, False), ("Late\t", False), (None, False)]
+    tokens = spark.createDataFrame([("1,\t2",), ("1, x",)], "t string")
+    assert [r[0] for r in tokens.select(text.has_bad_id_token("t")).collect()] == [False, True]

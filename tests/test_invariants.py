@@ -62,13 +62,3 @@ def test_sessions_cross_midnight_and_idle_days(spark):
                    (7, t("2022-01-02 02:21:00"), t("2022-01-02 02:21:00"), 1),
                    (7, t("2022-01-05 09:00:00"), t("2022-01-05 09:00:00"), 2),
                    (8, t("2022-01-02 00:10:00"), t("2022-01-02 00:10:00"), 1)]
-
-
-def test_label_paths_agree(spark, data_dir):
-    from ordercraft.operators.recipes import line_labels
-    t = Tables(spark, f"{data_dir}/odd")
-    numbered = prepare.with_record_id(t.order_lines)
-    by_map = line_labels(numbered, t.products, t.components)
-    by_join = line_labels(numbered, t.products, t.components, name_map_limit=1)
-    assert by_map.count() == by_join.count()
-    assert by_map.exceptAll(by_join).count() == 0

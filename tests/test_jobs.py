@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordercraft.plans import jobs
-from ordercraft.sources.storage import BatchLog, VersionedTable
+from ordercraft.sources.storage import BatchLog, VersionedTable, list_runs
 from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_LINES, RATINGS
 from ordercraft.sources.tables import SchemaMismatch, read_table
 from ordercraft.streaming import jobs as streaming
@@ -107,9 +108,34 @@ def test_hourly_stream_counts_late_rows(spark):
 def test_full_batch_resumes(spark, fixture_dir):
     out = tempfile.mkdtemp(prefix="ordercraft-batch-")
     manifest = {r.report: r.n_rows for r in jobs.full_report_batch(spark, fixture_dir, out).collect()}
-    assert manifest["item_count"] == 1 and len(manifest) == len(jobs.FULL_BATCH)
-    again = {r.report: r.n_rows for r in jobs.full_report_batch(spark, fixture_dir, out).collect()}
-    assert again == manifest
+    assert manifest["item_count"] == 1 and len(manifest) == len(jobs.batch_reports())
+    assert list_runs(spark, out) == {1: True}
+
+
+def test_full_report_batch_sees_new_input_after_a_finished_run_and_resumes_a_stopped_one(spark, fixture_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "batch_reports", lambda: ["item_count", "order_count_total"])
+    folder, out = tempfile.mkdtemp(prefix="ordercraft-input-") + "/in", tempfile.mkdtemp(prefix="ordercraft-batch-")
+    shutil.copytree(fixture_dir, folder)
+
+    def items() -> int:
+        path = {r.report: r.path for r in jobs.full_report_batch(spark, folder, out).collect()}["item_count"]
+        return spark.read.parquet(path).first()[0]
+
+    assert items() == 8
+    spark.read.parquet(f"{fixture_dir}/order_lines.parquet").write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert items() == 16
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.reports, "order_count_total", stopped)
+        with pytest.raises(RuntimeError):
+            jobs.full_report_batch(spark, folder, out)
+    assert list_runs(spark, out) == {1: True, 2: True, 3: False}
+    assert items() == 16
+    assert list_runs(spark, out) == {1: True, 2: True, 3: True}
 
 
 def test_stream_join_with_a_lateness_bound(spark, fixture_dir):
