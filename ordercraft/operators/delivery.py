@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.numeric import mean_km_2, speed_kmh, thousandths
-from ordercraft.functions.timecols import lead_minutes, monday_on_or_before, sunday_week_of_year, weeks_from
-from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, distinct_clean_trips
+from ordercraft.functions.timecols import lead_minutes, minute_index, monday_on_or_before, sunday_week_of_year, weeks_from
+from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, trip_reports
 
 
 def _truncated_mean(sum_col: str, count_col: str) -> F.Column:
@@ -103,8 +103,9 @@ def trip_speed(trips: DataFrame, exact: bool = False) -> DataFrame:
 
 
 def success_rate(trips: DataFrame, exact: bool = False) -> DataFrame:
-    """``courier_id, success_pct``: 100 x trips with a known non-zero duration / all trips."""
-    rows = distinct_clean_trips(trips)
+    """``courier_id, success_pct``: 100 x trips with a known non-zero duration / all trips,
+    exact copies of a report once."""
+    rows = trip_reports(trips)
     ok = F.col("duration_min").isNotNull() & (F.col("duration_min") != 0)
     per_courier = rows.groupBy("courier_id").agg(F.count_if(ok).alias("_ok"), F.count(F.lit(1)).alias("_all"))
     pct = (F.col("_ok") * 100.0 / F.col("_all")) if exact else F.expr("(_ok * 100) div _all")
@@ -121,7 +122,24 @@ def courier_weekly_pay(trips: DataFrame, rate: str = "0.30") -> DataFrame:
 
 
 def cancellations_by_reason(trips: DataFrame) -> DataFrame:
-    """``reason, n_trips``: distinct trips per trimmed, lower-cased cancellation reason;
-    uncancelled trips form the NULL group."""
-    rows = distinct_clean_trips(trips)
+    """``reason, n_trips``: trips (exact copies of a report once) per trimmed, lower-cased
+    cancellation reason; uncancelled trips form the NULL group."""
+    rows = trip_reports(trips)
     return rows.groupBy(F.lower(F.trim("cancellation")).alias("reason")).agg(F.count(F.lit(1)).alias("n_trips"))
+
+
+def late_delivery_rate(lines: DataFrame, trips: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``customer_id, order_month, n_orders, n_late, late_share``: delivered orders that took longer than promised.
+
+    An order takes the minutes from its earliest order time to the pickup plus the
+    drive; of several trips the quickest counts. Lines and trips are reduced to one row per order first.
+    """
+    ordered = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.min("order_time").alias("_time")) \
+        .where("_time is not null")
+    arrived = delivered_trip_rows(trips).groupBy("order_id").agg(
+        F.min(minute_index("pickup_time") + F.col("duration_min")).alias("_arrival"))
+    orders = ordered.join(arrived, "order_id").join(quotes.where("promised_min is not null"), "order_id")
+    late = F.col("_arrival") - minute_index("_time") > F.col("promised_min")
+    return (orders.groupBy("customer_id", F.trunc(F.col("_time").cast("date"), "month").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count_if(late).alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_orders")))

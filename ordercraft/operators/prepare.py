@@ -16,6 +16,7 @@ LINE_COLUMNS = ["order_id", "customer_id", "product_id", "exclusions", "extras",
 TRIP_COLUMNS = ["order_id", "courier_id", "pickup_time", "distance_km", "duration_min", "cancellation"]
 # Order in which line ids are handed out; the raw list text is compared, not the parsed ids.
 RECORD_ORDER = ["order_id", "product_id", "exclusions", "extras", "customer_id", "order_time"]
+COPIES_AT_ONCE = 1 << 16
 
 
 def list_column(lines: DataFrame, column: str) -> Column:
@@ -75,9 +76,13 @@ def _trip_copies(trips: DataFrame) -> DataFrame:
     return clean_trips(trips).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def distinct_clean_trips(trips: DataFrame) -> DataFrame:
-    """Cleaned trips with exact copies once."""
-    return _trip_copies(trips).select(*TRIP_COLUMNS)
+def trip_reports(trips: DataFrame) -> DataFrame:
+    """Cleaned trips, exact copies of a raw report once.
+
+    Reports that differ in their text only (``12km`` and ``12 km``) stay two. Trips
+    that were cleaned before have lost that difference.
+    """
+    return clean_trips(trips.distinct())
 
 
 def delivered_orders(trips: DataFrame) -> DataFrame:
@@ -90,39 +95,53 @@ def delivered_orders(trips: DataFrame) -> DataFrame:
     return delivered_trip_rows(trips).groupBy("order_id").agg(F.count(F.lit(1)).alias("n_trips"))
 
 
-def _shuffle_partitions(df: DataFrame, fallback: int = 200) -> int:
-    """The session's shuffle partition count, or ``fallback`` when it is not a number."""
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(fallback))
-    return int(value) if str(value).isdigit() else fallback
+def _rows_before(groups: list[str], order: list[str]) -> Column:
+    """Sum of ``_n`` over the rows of the same group that come earlier in ``order`` (NULLs first)."""
+    window = Window.partitionBy(*groups).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
+
+
+def _shift_by(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to ``_before`` of each row the ``_before`` of its group."""
+    offsets = groups.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_before").alias("_offset"))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(offsets, same).withColumn("_before", F.col("_before") + F.col("_offset")).select(rows.columns)
 
 
-def with_record_id(lines: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def with_record_id(lines: DataFrame) -> DataFrame:
     """Number lines 1..N in ``RECORD_ORDER`` (NULLs first) without gaps.
 
-    The lines are range-partitioned and sorted on the full row, tagged with a
-    partition-local position, and shifted by the row counts of all earlier
-    partitions. The offsets table has one row per partition, so it is broadcast.
-    An explicit partition count keeps adaptive execution from re-cutting the
-    range partitions between the two reads of the same shuffle. Identical rows
-    take consecutive ids in either order; everything else is fixed by the data,
-    not by file order, partitioning or run.
+    A line's id is the number of lines before it, and every part of that number is
+    a count by values of the data: lines earlier in the same order and product,
+    products earlier in the order, orders earlier in a block of neighbouring order
+    ids, and so on up. So ids depend neither on file order, partitioning and
+    settings nor on any two reads of a shuffle agreeing. Identical lines are
+    counted before the first shuffle, and no window holds more than one product of an
+    order, one menu or 2^22 ids, however large the table is.
     """
-    n = num_partitions or _shuffle_partitions(lines)
-    order = [F.col(c).asc_nulls_first() for c in RECORD_ORDER]
-    low_bits = (1 << 33) - 1
-    tagged = (lines.select(*LINE_COLUMNS)
-              .repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_pos", 33)))
-    offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .select("_part", "_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .select((F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(low_bits)) + 1).cast("long")
-                    .alias("record_id"), *LINE_COLUMNS))
+    lines = lines.select(*LINE_COLUMNS)
+    product, blocks = ["order_id", "product_id"], {"_block": 21, "_area": 42}
+    rows = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", _rows_before(product, [c for c in RECORD_ORDER if c not in product]))
+
+    per_product = lines.groupBy(*product).agg(F.count(F.lit(1)).alias("_n"))
+    per_order = per_product.groupBy("order_id").agg(F.sum("_n").alias("_n")).withColumns(
+        {name: F.shiftright("order_id", bits) for name, bits in blocks.items()})
+    per_block = per_order.groupBy("_block", "_area").agg(F.sum("_n").alias("_n"))
+    per_area = per_block.groupBy("_area").agg(F.sum("_n").alias("_n")).withColumn("_before", _rows_before([], ["_area"]))
+
+    per_block = _shift_by(per_block.withColumn("_before", _rows_before(["_area"], ["_block"])), per_area, ["_area"])
+    per_order = _shift_by(per_order.withColumn("_before", _rows_before(["_block"], ["order_id"])), per_block, ["_block"])
+    per_product = _shift_by(per_product.withColumn("_before", _rows_before(["order_id"], ["product_id"])),
+                            per_order, ["order_id"])
+
+    # Copies are written out in stretches, so that no array grows with their number.
+    numbered_rows = _shift_by(rows, per_product, product).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
+    last = F.least(F.col("_from") + COPIES_AT_ONCE, F.col("_n"))
+    return numbered_rows.select(
+        F.explode(F.sequence(F.col("_before") + F.col("_from") + 1, F.col("_before") + last)).alias("record_id"),
+        *LINE_COLUMNS)
 
 
 def numbered(lines: DataFrame) -> DataFrame:

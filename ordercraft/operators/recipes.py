@@ -170,3 +170,24 @@ def build_recipe_table(recipes: DataFrame, products: DataFrame, components: Data
     return (recipe_components(recipes, components)
             .join(products.select("product_id", "product_name"), "product_id", "left")
             .select("product_id", "product_name", "component_id", "component_name"))
+
+
+def demand_forecast(demand: DataFrame, first: str, last: str, weeks: int = 8) -> DataFrame:
+    """``order_date, component_name, quantity, predicted`` for each day from ``first`` to ``last``.
+
+    ``demand`` is the usage by day. The forecast of a day is the mean demand of the same weekday over
+    the last ``weeks`` weeks before ``first``; a day without a row had no demand. Every component known
+    before ``first`` gets a row for every day.
+    """
+    start = F.lit(first).cast("date")
+    known = demand.where(F.col("order_date") < start)
+    recent = F.col("order_date") >= F.date_sub(start, 7 * weeks)
+    by_weekday = known.where(recent).groupBy("component_name", F.dayofweek("order_date").alias("_weekday")).agg(
+        (F.sum("quantity") / weeks).alias("_mean"))
+    days = known.select("component_name").distinct().select(
+        "component_name", F.explode(F.sequence(start, F.lit(last).cast("date"))).alias("order_date"))
+    return (days.withColumn("_weekday", F.dayofweek("order_date"))
+            .join(by_weekday, ["component_name", "_weekday"], "left")
+            .join(demand.where(F.col("order_date") >= start), ["order_date", "component_name"], "left")
+            .select("order_date", "component_name", F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"),
+                    F.coalesce("_mean", F.lit(0.0)).alias("predicted")))

@@ -8,6 +8,7 @@ read back. Reruns replace their tables instead of appending to them.
 from __future__ import annotations
 
 import inspect
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +51,26 @@ def build_recipe_tables(spark: SparkSession, folder: str) -> DataFrame:
                       f"{root}/menu_recipes")
 
 
+def _new_store(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a run of ``job`` starts an empty ratings store of its own."""
+    return f"{job_dir(spark, job, folder)}/store-{uuid.uuid4().hex}"
+
+
 def append_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty ratings store and append the ratings batch unchanged."""
     t = Tables(spark, folder)
-    return rating_ops.append_ratings(t.ratings, job_dir(spark, "append_ratings", folder) + "/store")
+    return rating_ops.append_ratings(t.ratings, _new_store(spark, "append_ratings", folder))
 
 
 def append_ratings_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty ratings store and append the batch with its ``is_valid`` flag."""
     t = Tables(spark, folder)
-    return rating_ops.append_ratings(t.ratings, job_dir(spark, "append_ratings_validated", folder) + "/store",
-                                     trips=t.trips)
+    return rating_ops.append_ratings(t.ratings, _new_store(spark, "append_ratings_validated", folder), trips=t.trips)
+
+
+def ratings_monthly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Create an empty ratings store and append the ratings to it month by month."""
+    return rating_ops.load_by_month(Tables(spark, folder).ratings, _new_store(spark, "ratings_monthly_load", folder))
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +125,9 @@ def trips_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
 NOT_REPORTS = {"clean_lines", "clean_trips", "delivered_trips", "with_record_id", "normalize_names", "explode_recipes",
                "explode_extras", "explode_exclusions", "recipe_components", "raw_quality_report", "change_split_raw_flags"}
 
+# Reports that count exact copies of raw trip reports once, which cleaned trips no longer tell apart.
+RAW_TRIP_REPORTS = {"success_rate", "success_rate_exact", "cancellations_by_reason", "courier_scorecard"}
+
 
 def batch_reports() -> list[str]:
     """Every order, delivery, ingredient and pricing report of the reports module."""
@@ -161,7 +174,8 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
         path = table.latest_path()
         if path is None:
             path = table.next_path()
-            getattr(reports, name)(spark, folder, staged).write.mode("errorifexists").parquet(path)
+            tables = raw if name in RAW_TRIP_REPORTS else staged
+            getattr(reports, name)(spark, folder, tables).write.mode("errorifexists").parquet(path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")
         manifest = part if manifest is None else manifest.unionByName(part)

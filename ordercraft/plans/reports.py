@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.operators import approx, delivery, orders, prepare, pricing, quality, recipes, reports
+from ordercraft.operators import approx, delivery, kitchen, orders, prepare, pricing, quality, recipes, reports, sessions
 from ordercraft.operators import ratings as rating_ops
 from ordercraft.sources import Tables
 
 ANCHOR = "2021-01-01"
+FORECAST_DAYS = ("2023-10-01", "2023-12-31")
 
 
 def _t(spark: SparkSession, folder: str, tables: Tables | None = None) -> Tables:
@@ -177,6 +178,11 @@ def prep_time_by_order_size_per_order(spark: SparkSession, folder: str, tables:
     return delivery.prep_time_by_order_size(t.order_lines, t.trips, unit="order")
 
 
+def prep_time_by_order_size_exact(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return delivery.prep_time_by_order_size(t.order_lines, t.trips, exact=True)
+
+
 def distance_by_customer(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
     return delivery.distance_by_customer(t.order_lines, t.trips)
@@ -199,6 +205,24 @@ def trip_speed(spark: SparkSession, folder: str, tables: Tables | None = None) -
     return delivery.trip_speed(_t(spark, folder, tables).trips)
 
 
+def trip_speed_exact(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    return delivery.trip_speed(_t(spark, folder, tables).trips, exact=True)
+
+
+def late_delivery_rate(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return delivery.late_delivery_rate(t.order_lines, t.trips, t.delivery_quotes)
+
+
+def courier_utilization(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    return sessions.courier_utilization(prepare.delivered_trip_rows(_t(spark, folder, tables).trips))
+
+
+def kitchen_load_by_hour(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return kitchen.kitchen_load_by_hour(t.order_lines, t.trips)
+
+
 def success_rate(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     return delivery.success_rate(_t(spark, folder, tables).trips)
 
@@ -283,6 +307,11 @@ def ingredient_demand_by_day(spark: SparkSession, folder: str, tables: Tables |
     return recipes.component_usage(t.order_lines, t.recipes, t.components, by_day=True)
 
 
+def ingredient_demand_forecast(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    """Demand of each component on every day of the coming quarter."""
+    return recipes.demand_forecast(ingredient_demand_by_day(spark, folder, tables), *FORECAST_DAYS)
+
+
 # Pricing and ratings
 
 def revenue(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
@@ -320,6 +349,20 @@ def product_daily_sales(spark: SparkSession, folder: str, tables: Tables | None
     return pricing.product_daily_sales(t.order_lines, t.trips, t.prices)
 
 
+def customer_invoices(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return pricing.customer_invoices(t.order_lines, t.trips, t.prices, t.component_costs)
+
+
+def menu_margin(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return pricing.menu_margin(t.order_lines, t.trips, t.products, t.prices, t.recipes, t.component_costs)
+
+
+def review_words(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    return rating_ops.review_words(_t(spark, folder, tables).ratings)
+
+
 def delivery_report_minute_field(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
     return rating_ops.delivery_report(t.ratings, t.order_lines, t.trips, lead="minute_field")

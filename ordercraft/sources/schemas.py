@@ -25,6 +25,8 @@ PRODUCTS = _schema(("product_id", LongType()), ("product_name", StringType()))
 RECIPES = _schema(("product_id", LongType()), ("components", StringType()))
 COMPONENTS = _schema(("component_id", IntegerType()), ("component_name", StringType()))
 PRICES = _schema(("product_id", LongType()), ("price", DecimalType(12, 2)))
+COMPONENT_COSTS = _schema(("component_id", LongType()), ("unit_cost", DecimalType(12, 2)), ("extra_fee", DecimalType(12, 2)))
+DELIVERY_QUOTES = _schema(("order_id", LongType()), ("promised_min", IntegerType()))
 
 SCHEMAS: dict[str, StructType] = {
     "order_lines": ORDER_LINES,
@@ -35,6 +37,8 @@ SCHEMAS: dict[str, StructType] = {
     "recipes": RECIPES,
     "components": COMPONENTS,
     "prices": PRICES,
+    "component_costs": COMPONENT_COSTS,
+    "delivery_quotes": DELIVERY_QUOTES,
 }
 
 # Cleaned forms.

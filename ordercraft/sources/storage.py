@@ -106,27 +106,35 @@ class BatchLog:
     """Exactly-once record of micro-batch outputs without overwriting.
 
     ``write`` puts a batch's rows in a new folder and then creates the marker
-    ``_commits/<batch id>=<folder>``; a batch whose marker exists is skipped, so a
-    retried batch is recorded once. Readers see committed folders only.
+    ``_commits/<batch id>/<folder>``; a batch that has a marker is skipped, so a
+    retried batch is recorded once. A write looks up its own batch only, however
+    many came before. Readers see committed folders only.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
     def committed(self) -> dict[int, str]:
+        fs, commits = _fs_path(self.spark, f"{self.root}/_commits")
         found = {}
-        for name in _children(self.spark, f"{self.root}/_commits"):
-            batch, _, folder = name.partition("=")
-            if batch.isdigit() and folder:
-                found[int(batch)] = f"{self.root}/data/{folder}"
+        if fs.exists(commits):
+            markers = fs.listFiles(commits, True)
+            while markers.hasNext():
+                marker = markers.next().getPath()
+                found[int(marker.getParent().getName())] = f"{self.root}/data/{marker.getName()}"
         return found
 
+    def next_id(self) -> int:
+        """The id after those of all committed batches, for callers that number batches as they come."""
+        return max((int(name) for name in _children(self.spark, f"{self.root}/_commits")), default=-1) + 1
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+        commits = f"{self.root}/_commits/{batch_id:012d}"
+        if _children(self.spark, commits):
             return
         folder = f"{batch_id:012d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
-        fs, marker = _fs_path(self.spark, f"{self.root}/_commits/{batch_id:012d}={folder}")
+        fs, marker = _fs_path(self.spark, f"{commits}/{folder}")
         fs.createNewFile(marker)
 
     def read_all(self, schema) -> DataFrame:

@@ -128,42 +128,23 @@ def daily_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
     return BatchLog(spark, f"{root}/result").read_latest(DAILY)
 
 
-def _delivered_stream(trips: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """Distinct delivered trips of a trip stream. Without ``max_delay`` the dedupe state
-    keeps every distinct trip; with it, state older than the watermark is dropped."""
-    cleaned = clean_trips(trips)
-    delivered = cleaned.where(F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull()
-                              & F.col("duration_min").isNotNull())
-    if max_delay:
-        # Watermarks need a zone-aware timestamp; the copy only steers state eviction.
-        delivered = (delivered.withColumn("_pickup_ts", F.col("pickup_time").cast("timestamp"))
-                     .withWatermark("_pickup_ts", max_delay))
-    return delivered.dropDuplicates()
+def _delivered_stream(trips: DataFrame) -> DataFrame:
+    """Delivered trips of a trip stream."""
+    return clean_trips(trips).where(F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull()
+                                    & F.col("duration_min").isNotNull())
 
 
 def start_delivered_by_product(lines: DataFrame, trips: DataFrame, deltas: str, checkpoint: str,
-                               trigger: dict | None = None, max_delay: str | None = None) -> StreamingQuery:
+                               trigger: dict | None = None) -> StreamingQuery:
     """Match line and trip streams on ``order_id`` in either arrival order and store, per
     micro-batch, the newly matched delivered items per product.
 
-    Without a bound on how late a trip may follow its lines, the join state keeps
+    A trip may follow its lines, or they it, at any distance, so the join state keeps
     both sides; a state store on local disk (RocksDB) keeps that off the heap.
-    When the business guarantees one, ``max_delay`` (for example ``'6 hours'``)
-    bounds both sides with watermarks and a time-range join condition (pickup
-    within ``max_delay`` after the order), so old state is evicted; lines
-    without an order time then never match.
     """
-    line_side = lines.select("order_id", "product_id")
-    trip_side = _delivered_stream(trips, max_delay).select(F.col("order_id").alias("_trip_order"),
-                                                            *(["_pickup_ts"] if max_delay else []))
-    condition = F.col("order_id") == F.col("_trip_order")
-    if max_delay:
-        line_side = (lines.select("order_id", "product_id", F.col("order_time").cast("timestamp").alias("_order_ts"))
-                     .withWatermark("_order_ts", max_delay))
-        delay = F.expr(f"INTERVAL {max_delay}")
-        condition = (condition & (F.col("_pickup_ts") >= F.col("_order_ts") - delay)
-                     & (F.col("_pickup_ts") <= F.col("_order_ts") + delay))
-    pairs = line_side.join(trip_side, condition).select("order_id", "product_id")
+    trip_side = _delivered_stream(trips).dropDuplicates().select(F.col("order_id").alias("_trip_order"))
+    pairs = (lines.select("order_id", "product_id").join(trip_side, F.col("order_id") == F.col("_trip_order"))
+             .select("order_id", "product_id"))
     write = _log_writer(deltas)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
@@ -184,10 +165,7 @@ def delivered_by_product_stream(spark: SparkSession, folder: str) -> DataFrame:
 def start_trip_landing(trips: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land delivered trips per micro-batch; sessions are then cut over everything landed,
     so late pickups join or split the sessions they fall into."""
-    cleaned = clean_trips(trips)
-    delivered = cleaned.where(F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull()
-                              & F.col("duration_min").isNotNull())
-    writer = delivered.writeStream.foreachBatch(_log_writer(landing)).option("checkpointLocation", checkpoint)
+    writer = _delivered_stream(trips).writeStream.foreachBatch(_log_writer(landing)).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["order_lines", "trips", "couriers", "ratings", "products", "recipes", "components", "prices"]
+TABLES = ["order_lines", "trips", "couriers", "ratings", "products", "recipes", "components", "prices",
+          "component_costs", "delivery_quotes"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -128,3 +128,42 @@ def test_options(spark, fixture_dir):
 def test_retention(run):
     import datetime as dt
     assert rows(run("customer_retention_30d")) == [(dt.date(2021, 1, 1), 3, 2, 2 / 3)]
+
+
+def test_profiles_and_daily_reports(run):
+    import datetime as dt
+    day, none = dt.date, None
+    scores = {r.courier_id: tuple(r)[2:] for r in run("courier_scorecard").collect()}
+    # Courier 1: 12 km in 30 and 7.5 km in 9 minutes; courier 2: 20 km in 100 and 5 km in 15, one of three cancelled.
+    assert scores == {1: (2, 100, 37.0, 3.5, Decimal("5.85000")), 2: (2, 66, 16.0, 4.0, Decimal("7.50000")),
+                      3: (0, none, none, none, Decimal("0.00000")), 4: (0, none, none, none, Decimal("0.00000"))}
+    assert sorted(rows(run("courier_weekly_pay"))) == [(1, day(2021, 1, 4), 2, Decimal("5.85000")),
+                                                       (2, day(2021, 1, 4), 2, Decimal("7.50000"))]
+    assert sorted(rows(run("product_daily_sales"))) == [
+        (day(2021, 1, 4), 1, 3, Decimal("36.00")), (day(2021, 1, 4), 2, 2, Decimal("20.00")),
+        (day(2021, 1, 6), 2, 1, Decimal("10.00")), (day(2021, 1, 9), 3, 1, none)]
+    assert rows(run("product_pair_counts")) == [(1, 2, 1)]
+    assert sorted(rows(run("order_funnel"))) == [
+        (day(2021, 1, 4), 2, 2, 2, 0, 2), (day(2021, 1, 6), 1, 1, 1, 0, 1), (day(2021, 1, 9), 1, 1, 1, 0, 0),
+        (day(2021, 1, 10), 1, 1, 0, 1, 0)]
+
+
+def test_copies_of_reports_count_once_but_other_spellings_do_not(spark):
+    from ordercraft.operators import delivery
+    from ordercraft.sources.schemas import TRIPS
+    # Made-up reports of one trip: two exact copies, and one that spells the distance differently.
+    report = (1, 7, "2021-01-04 10:10:00", "12km", "30", "\t")
+    trips = spark.createDataFrame([report, report, (*report[:3], "12 km", *report[4:]), (2, 7, None, None, None, " Late\n")], TRIPS)
+    assert as_dict(delivery.cancellations_by_reason(trips)) == {None: 2, "late": 1}
+    assert as_dict(delivery.success_rate(trips)) == {7: 66}
+
+
+def test_demand_forecast(spark):
+    import datetime as dt
+    from ordercraft.operators.recipes import demand_forecast
+    # Made-up demand: 7 on one Monday and 9 on the next; a component first seen later has no forecast.
+    demand = spark.createDataFrame([(dt.date(2021, 1, 4), "Cheese", 7), (dt.date(2021, 1, 11), "Cheese", 9),
+                                    (dt.date(2021, 1, 18), "Cheese", 5), (dt.date(2021, 1, 18), "Leek", 1)],
+                                   "order_date date, component_name string, quantity bigint")
+    got = sorted(rows(demand_forecast(demand, "2021-01-18", "2021-01-19", weeks=2)))
+    assert got == [(dt.date(2021, 1, 18), "Cheese", 5, 8.0), (dt.date(2021, 1, 19), "Cheese", 0, 0.0)]

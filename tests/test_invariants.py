@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ordercraft.operators import prepare
 from ordercraft.plans import reports
 from ordercraft.sources import Tables
+from ordercraft.sources.schemas import ORDER_LINES
 
 
 def total(df, col):
@@ -35,15 +36,31 @@ def test_delivered_splits_agree(spark, data_dir):
     assert reports.revenue_total(spark, folder).first()[0] == revenue
 
 
-def test_record_ids_do_not_depend_on_partitioning(spark, data_dir):
+def test_record_ids_do_not_depend_on_partitioning_or_settings(spark, data_dir):
     lines = Tables(spark, f"{data_dir}/odd").order_lines
     n = lines.count()
-    first = prepare.with_record_id(lines, num_partitions=3)
-    second = prepare.with_record_id(lines.repartition(11, "customer_id"), num_partitions=7)
-    ids = first.agg(F.min("record_id"), F.max("record_id"), F.count_distinct("record_id")).first()
-    assert tuple(ids) == (1, n, n)
     cols = ["record_id", "order_id", "product_id", "exclusions", "extras", "customer_id", "order_time"]
-    assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
+    first = prepare.with_record_id(lines).select(*cols).toPandas().sort_values("record_id", ignore_index=True)
+    assert first.record_id.tolist() == list(range(1, n + 1))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = prepare.with_record_id(lines.repartition(11, "customer_id")).select(*cols).toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert first.equals(second.sort_values("record_id", ignore_index=True))
+
+
+def test_record_ids_of_spread_out_and_repeated_orders(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "COPIES_AT_ONCE", 3)
+    # Made-up lines: ids far apart, negative or missing, and ten copies of one line.
+    ids = [5, None, -1, 2**62, -(2**62), 2**21, 2**21 - 1, 2**42] + [7] * 10
+    rows = [(i, 1, p, None, "", None) for i in ids for p in (2, 1)]
+    lines = spark.createDataFrame(rows, ORDER_LINES)
+    got = [(r.record_id, r.order_id, r.product_id) for r in prepare.with_record_id(lines).orderBy("record_id").collect()]
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[2]))
+    assert got == [(at, r[0], r[2]) for at, r in enumerate(ordered, 1)]
 
 
 def test_sessions_cross_midnight_and_idle_days(spark):

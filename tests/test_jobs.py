@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ordercraft.operators.ratings import append_ratings
 from ordercraft.plans import jobs
 from ordercraft.sources.storage import BatchLog, VersionedTable, list_runs
 from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_LINES, RATINGS
@@ -138,16 +139,40 @@ def test_full_report_batch_sees_new_input_after_a_finished_run_and_resumes_a_sto
     assert list_runs(spark, out) == {1: True, 2: True, 3: True}
 
 
-def test_stream_join_with_a_lateness_bound(spark, fixture_dir):
-    out = tempfile.mkdtemp(prefix="ordercraft-join-")
-    lines = spark.readStream.schema(ORDER_LINES).parquet(f"{fixture_dir}/order_lines.parquet/*.parquet")
-    trips = spark.readStream.schema(read_table(spark, fixture_dir, "trips").schema).parquet(
-        f"{fixture_dir}/trips.parquet/*.parquet")
-    streaming.start_delivered_by_product(lines, trips, f"{out}/deltas", f"{out}/checkpoint",
-                                         max_delay="6 hours").awaitTermination()
-    got = {r.product_id: r.n for r in BatchLog(spark, f"{out}/deltas").read_all(streaming.DELTAS)
-           .groupBy("product_id").agg(F.sum("n_items").alias("n")).collect()}
-    assert got == {1: 3, 2: 3, 3: 1}
+def test_stream_join_counts_pairs_however_late_and_resumes(spark, fixture_dir):
+    source, out = tempfile.mkdtemp(prefix="ordercraft-join-src-"), tempfile.mkdtemp(prefix="ordercraft-join-")
+    lines, trips = read_table(spark, fixture_dir, "order_lines"), read_table(spark, fixture_dir, "trips")
+
+    def run() -> dict:
+        streams = [spark.readStream.schema(t.schema).parquet(f"{source}/{name}/*") for name, t in (("lines", lines), ("trips", trips))]
+        streaming.start_delivered_by_product(*streams, f"{out}/deltas", f"{out}/checkpoint").awaitTermination()
+        return {r.product_id: r.n for r in BatchLog(spark, f"{out}/deltas").read_all(streaming.DELTAS)
+                .groupBy("product_id").agg(F.sum("n_items").alias("n")).collect()}
+
+    # Order 2 has its lines first, order 1 its trip; the other halves come after a restart, dated a year later.
+    lines.where("order_id <> 1").coalesce(1).write.parquet(f"{source}/lines/a")
+    trips.where("order_id <> 2").coalesce(1).write.parquet(f"{source}/trips/a")
+    assert run() == {2: 1, 3: 1}
+    lines.where("order_id = 1").withColumn("order_time", F.lit(None).cast("timestamp_ntz")).coalesce(1).write.parquet(f"{source}/lines/b")
+    trips.where("order_id = 2").withColumn("pickup_time", F.lit("2022-01-05 01:05:00")).coalesce(1).write.parquet(f"{source}/trips/b")
+    assert run() == {1: 3, 2: 3, 3: 1}
+    assert run() == {1: 3, 2: 3, 3: 1}
+
+
+def test_ratings_batches_add_up_and_a_stopped_one_stays_invisible(spark, monkeypatch):
+    store = tempfile.mkdtemp(prefix="ordercraft-ratings-") + "/store"
+    t = dt.datetime(2022, 1, 1)
+    first = spark.createDataFrame([(1, 5, "made up", t), (1, 5, "made up", t), (2, None, None, t)], RATINGS)
+    assert append_ratings(first, store).count() == 3
+    with monkeypatch.context() as patch:
+        # The rows are written, but the job ends before it can commit them.
+        patch.setattr("ordercraft.sources.storage._fs_path", lambda *_: 1 / 0)
+        patch.setattr("ordercraft.sources.storage._children", lambda *_: [])
+        with pytest.raises(ZeroDivisionError):
+            BatchLog(spark, store).write(first, 7)
+    second = spark.createDataFrame([(3, 9, "made up", t)], RATINGS)
+    assert sorted(r.order_id for r in append_ratings(second, store).collect()) == [1, 1, 2, 3]
+    assert spark.table("ratings_store").count() == 4
 
 
 def test_stage_caches_or_stores_under_a_name(spark, fixture_dir):
