@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _trimmed(text: Column) -> Column:
+def trimmed(text: Column) -> Column:
     """The text without white space of any kind at its ends."""
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
@@ -38,12 +38,12 @@ def id_list(text: Column | str) -> Column:
 
 def is_missing(text: Column | str) -> Column:
     """True for SQL NULL, blank text and 'null' in any case."""
-    t = _trimmed(_col(text))
+    t = trimmed(_col(text))
     return _col(text).isNull() | (t == "") | (F.lower(t) == "null")
 
 
 def is_null_text(text: Column | str) -> Column:
-    return F.coalesce(F.lower(_trimmed(_col(text))) == "null", F.lit(False))
+    return F.coalesce(F.lower(trimmed(_col(text))) == "null", F.lit(False))
 
 
 def is_blank(text: Column | str) -> Column:
@@ -57,7 +57,7 @@ def is_present(text: Column | str) -> Column:
 
 def has_bad_id_token(text: Column | str) -> Column:
     """True when any comma-separated token, trimmed, is not an integer (empty tokens included)."""
-    return F.exists(F.split(_col(text), ","), lambda t: ~_trimmed(t).rlike(_WHOLE_INT))
+    return F.exists(F.split(_col(text), ","), lambda t: ~trimmed(t).rlike(_WHOLE_INT))
 
 
 def _squeezed(text: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.numeric import mean_km_2, speed_kmh, thousandths
+from ordercraft.functions.text import trimmed
 from ordercraft.functions.timecols import lead_minutes, minute_index, monday_on_or_before, sunday_week_of_year, weeks_from
 from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, trip_reports
 
@@ -125,7 +126,7 @@ def cancellations_by_reason(trips: DataFrame) -> DataFrame:
     """``reason, n_trips``: trips (exact copies of a report once) per trimmed, lower-cased
     cancellation reason; uncancelled trips form the NULL group."""
     rows = trip_reports(trips)
-    return rows.groupBy(F.lower(F.trim("cancellation")).alias("reason")).agg(F.count(F.lit(1)).alias("n_trips"))
+    return rows.groupBy(F.lower(trimmed(F.col("cancellation"))).alias("reason")).agg(F.count(F.lit(1)).alias("n_trips"))
 
 
 def late_delivery_rate(lines: DataFrame, trips: DataFrame, quotes: DataFrame) -> DataFrame:
