@@ -60,6 +60,8 @@ FIXTURE_ROWS = {
     "ratings": [(1, 5, "quick", ts("2021-01-04 11:00:00")), (2, 2, None, ts("2021-01-05 02:00:00")),
                 (3, 4, "fine", ts("2021-01-06 12:00:00"))],
     "prices": [(1, Decimal("12.00")), (2, Decimal("10.00"))],
+    "component_costs": [(1, Decimal("0.50"), Decimal("1.50")), (3, Decimal("0.20"), None)],
+    "delivery_quotes": [(1, 40), (2, 80), (3, None)],
 }
 
 

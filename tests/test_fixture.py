@@ -167,3 +167,13 @@ def test_demand_forecast(spark):
                                    "order_date date, component_name string, quantity bigint")
     got = sorted(rows(demand_forecast(demand, "2021-01-18", "2021-01-19", weeks=2)))
     assert got == [(dt.date(2021, 1, 18), "Cheese", 5, 8.0), (dt.date(2021, 1, 19), "Cheese", 0, 0.0)]
+
+
+def test_margins_and_lateness(run):
+    import datetime as dt
+    assert sorted(rows(run("menu_margin"))) == [
+        (1, "Meat", 3, Decimal("36.00"), Decimal("2.40"), Decimal("33.60")),
+        (2, "Veg", 3, Decimal("30.00"), Decimal("0.90"), Decimal("29.10")), (3, "Plain", 1, None, Decimal("0.20"), None)]
+    # Order 1 took 10 + 30 of 40 minutes, order 2 took 75 + 9 of 80.
+    january = dt.date(2021, 1, 1)
+    assert sorted(rows(run("late_delivery_rate"))) == [(201, january, 1, 0, 0.0), (202, january, 1, 1, 1.0)]
