@@ -2,8 +2,9 @@
 
 Every text becomes a template: numbers, names and units turn into typed
 placeholders. Windows of template words meet by hash. Where windows of a
-document and a question line up, each value in a placeholder must stand for the same
+document and a question line up, each value of the question must stand for the same
 value throughout, as it does when a question is asked anew with other parameters.
+Windows in which it does not are left out, unless they match word for word.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Returns a row for each document and item of which it holds at least
     `least_share`: the two ids, ``n_windows`` (windows of the item found) and
-    ``share``. Windows count only where every placeholder value of the item
-    stands for one value of the document and the other way round. Documents
+    ``share``. A window counts if it is verbatim, or if each of its values stands for
+    the same value of the document wherever the two texts line up. Documents
     without a match have no row. Null and empty texts, rows without an id and items
     of fewer than `window_words` words match nothing. Repeated documents match once, as do
     repeated items with one id. Other columns are ignored.
@@ -117,10 +118,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     hits = steps.keep(windows(docs, id_col, text_col, known).join(items, "window").withColumn("shift", F.expr("at - item_at")))
     place = ["id", "item", "shift"]
     slots = hits.select(*place, F.explode(F.arrays_zip("item_values", "values")).alias("v")).distinct()
-    unclear = slots.groupBy(*place).agg(
-        F.count("*").alias("n"), F.count_distinct("v.item_values").alias("a"), F.count_distinct("v.values").alias("b")
-    ).where("n > a or n > b").select(*place)
+    unclear = slots.groupBy(*place, F.col("v.item_values").alias("value")).count().where("count > 1").groupBy(*place).agg(
+        F.collect_set("value").alias("unclear"))
+    clear = hits.join(unclear, place, "left").where(
+        "unclear is null or values = item_values or not arrays_overlap(item_values, unclear)")
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("size"))
-    found = hits.join(unclear, place, "left_anti").groupBy("id", "item").agg(F.count_distinct("item_at").alias("n_windows"))
+    found = clear.groupBy("id", "item").agg(F.count_distinct("item_at").alias("n_windows"))
     return found.join(sizes, "item").withColumn("share", F.col("n_windows") / F.col("size")).where(
         F.col("share") >= least_share).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share")

@@ -27,6 +27,10 @@ LEFT_OUT_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb"
                   "cookie", "cookies", "disclaimer", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
                   "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
                   "subscribe", "widget"}
+#: A name of such a part, alone or in a usual compound like site-footer or comment-list; has-sidebar names something else.
+_LEFT_OUT_NAME = re.compile(
+    r"(?:(?:site|page|main|left|right|top|bottom|primary|secondary|global|mobile|post|article)-)*(?:{0})"
+    r"(?:-(?:{0}|area|bar|block|box|form|item|items|left|right|links|list|posts|section|slot|text))*".format("|".join(sorted(LEFT_OUT_NAMES))))
 ARTICLES = {"article", "main"}
 #: Elements that do not end a block of text, and elements without an end tag.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -49,14 +53,20 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], list[bool], list[bool]]
                     spans.append((*opened[k], len(pieces)))
                     del opened[k:]
             elif tag not in EMPTY:
-                words = {w for m in _NAMES.finditer(names or "") for w in re.split(r"[\s_-]+", "".join(filter(None, m.groups())).lower())}
-                opened.append((tag, bool(words & LEFT_OUT_NAMES), len(pieces)))
+                words = [w for m in _NAMES.finditer(names or "") for w in "".join(filter(None, m.groups())).lower().split()]
+                opened.append((tag, any(_LEFT_OUT_NAME.fullmatch(re.sub("[_-]+", "-", w)) for w in words), len(pieces)))
             pieces.append((("/" if end else "") + tag, " "))
     usable, marked = [True] * len(pieces), [False] * len(pieces)
     articles = [(a, b) for tag, _, a, b in spans if tag in ARTICLES]
+
+    def holds_the_article(a: int, b: int) -> bool:
+        """Whether a part holds an article and no other stands beside or around it, as one does for comments and teasers."""
+        return any(a < c and d < b for c, d in articles) and not any(
+            d < a or c > b or c < a and b < d and pieces[c][0] == "article" for c, d in articles)
+
     for tag, named, a, b in spans:
         own_header = tag == "header" and not any(c < a and b < d for c, d in articles)
-        if tag in LEFT_OUT or own_header or named and tag not in ("html", "body", *ARTICLES):
+        if tag in LEFT_OUT or own_header or named and tag not in ("html", "body", *ARTICLES) and not holds_the_article(a, b):
             usable[a:b + 1] = [False] * (b + 1 - a)
         elif tag in ARTICLES:
             marked[a:b + 1] = [True] * (b + 1 - a)
