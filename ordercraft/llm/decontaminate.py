@@ -5,6 +5,7 @@ placeholders. Windows of template words meet by hash. Where windows of a
 document and a question line up, each value of the question must stand for the same
 value throughout, as it does when a question is asked anew with other parameters.
 Windows in which it does not are left out, unless they match word for word.
+Questions too short for a window, or made of placeholders, are looked for as a whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.marks import marked, marks_of
 from ordercraft.llm.steps import Steps
-from ordercraft.llm.words import in_buffers, mix, word_hashes
+from ordercraft.llm.words import in_buffers, mix, stretch_hashes, word_hashes
 
 #: Words that count as a unit after a number.
 UNITS = """
@@ -92,6 +93,34 @@ def _windows(size: int, known=None):
     return run
 
 
+def _sequences(lengths: list[int] | None = None, known=None):
+    """(id, sequence, length): each text's words as one sequence, or all its runs of `lengths` words that may be known."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            for a, b in in_buffers(np.fromiter(map(len, texts), np.int64, len(texts))):
+                words, bounds = word_hashes([t.translate(_AS_WORDS) for t in texts[a:b]])
+                text_of = np.repeat(np.arange(b - a), np.diff(bounds))
+                for length in lengths or [0]:
+                    if length:
+                        starts = np.flatnonzero(np.arange(len(words)) + length <= bounds[text_of + 1])
+                        ends = starts + length
+                    else:
+                        filled = np.flatnonzero(np.diff(bounds))
+                        starts, ends = bounds[filled], bounds[filled + 1]
+                    if not len(starts):
+                        continue
+                    hashes = stretch_hashes(words, starts, ends).view(np.int64)
+                    if known is not None:
+                        found = marked(known.value, hashes)
+                        starts, ends, hashes = starts[found], ends[found], hashes[found]
+                    yield pa.RecordBatch.from_pydict({
+                        "id": batch.column("id").take(pa.array(a + text_of[starts])), "sequence": hashes, "length": ends - starts})
+
+    return run
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", window_words: int = 8,
                          least_share: float = 0.5) -> DataFrame:
@@ -101,16 +130,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     `least_share`: the two ids, ``n_windows`` (windows of the item found) and
     ``share``. A window counts if it is verbatim, or if each of its values stands for
     the same value of the document wherever the two texts line up. Documents
-    without a match have no row. Null and empty texts, rows without an id and items
-    of fewer than `window_words` words match nothing. Repeated documents match once, as do
-    repeated items with one id. Other columns are ignored.
+    without a match have no row. An item without a window, as it has fewer than
+    `window_words` words or mostly placeholders, counts as one window and matches where all
+    its words follow each other in a document. Null and empty texts and rows without an id
+    match nothing. Repeated documents match once, as do repeated items with one id. Other
+    columns are ignored.
     """
     steps = Steps(docs.sparkSession, "decontaminate")
 
-    def windows(rows: DataFrame, key: str, text: str, known=None) -> DataFrame:
+    def read(rows: DataFrame, key: str, text: str, reader, columns: str) -> DataFrame:
         chosen = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
-        kind = chosen.schema["id"].dataType.simpleString()
-        return chosen.mapInArrow(_windows(window_words, known), f"id {kind}, window long, at long, values array<long>")
+        return chosen.mapInArrow(reader, f"id {chosen.schema['id'].dataType.simpleString()}, {columns}")
+
+    def windows(rows: DataFrame, key: str, text: str, known=None) -> DataFrame:
+        return read(rows, key, text, _windows(window_words, known), "window long, at long, values array<long>")
 
     items = steps.keep(windows(benchmark, item_col, item_text_col).select(
         F.col("id").alias("item"), "window", F.col("at").alias("item_at"), F.col("values").alias("item_values")))
@@ -124,5 +157,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         "unclear is null or values = item_values or not arrays_overlap(item_values, unclear)")
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("size"))
     found = clear.groupBy("id", "item").agg(F.count_distinct("item_at").alias("n_windows"))
-    return found.join(sizes, "item").withColumn("share", F.col("n_windows") / F.col("size")).where(
-        F.col("share") >= least_share).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share")
+    matches = found.join(sizes, "item").withColumn("share", F.col("n_windows") / F.col("size")).where(
+        F.col("share") >= least_share).select("id", "item", "n_windows", "share")
+
+    whole = steps.keep(read(benchmark, item_col, item_text_col, _sequences(), "sequence long, length long")
+                       .withColumnRenamed("id", "item").join(items.select("item"), "item", "left_anti").distinct())
+    lengths = sorted(row["length"] for row in whole.select("length").distinct().collect())
+    if lengths:
+        known = docs.sparkSession.sparkContext.broadcast(marks_of(whole.select("sequence")))
+        held = read(docs, id_col, text_col, _sequences(lengths, known), "sequence long, length long").distinct()
+        matches = matches.union(held.join(whole, ["sequence", "length"]).select("id", "item").distinct().select(
+            "id", "item", F.lit(1).cast("long"), F.lit(1.0)))
+    return matches.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "n_windows", "share")

@@ -73,11 +73,11 @@ def parts_of(batch: pa.RecordBatch, column: str, limit: int = _BUFFER_BYTES) ->
         yield batch.slice(first, last - first)
 
 
-def stretch_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """64-bit hash of each stretch of `codes` from one start (the first is 0) to the next."""
+def stretch_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hash of each stretch of `codes` from a start to its end, by default the next start; none may be empty."""
     powers, inverse = _power_tables(len(codes))
     sums = np.cumsum((codes + np.uint64(1)) * powers[: len(codes)])
-    ends = np.append(starts[1:], len(codes))
+    ends = np.append(starts[1:], len(codes)) if ends is None else ends
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     return mix((sums[ends - 1] - before) * inverse[starts]) + (ends - starts).astype(np.uint64)
 
