@@ -75,9 +75,7 @@ def ratings_monthly_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the delivery report of rated, delivered orders as ``delivery_report``."""
-    t = Tables(spark, folder)
-    report = rating_ops.delivery_report(t.ratings, t.order_lines, t.trips)
-    return save_named(report, "delivery_report", job_dir(spark, "delivery_report", folder) + "/report")
+    return save_named(reports.delivery_report(spark, folder), "delivery_report", job_dir(spark, "delivery_report", folder) + "/report")
 
 
 def merge_latest_ratings(batch: DataFrame, table: VersionedTable) -> DataFrame:
@@ -123,10 +121,10 @@ def trips_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs of the reports module that prepare or inspect raw text instead of reporting.
 NOT_REPORTS = {"clean_lines", "clean_trips", "delivered_trips", "with_record_id", "normalize_names", "explode_recipes",
-               "explode_extras", "explode_exclusions", "recipe_components", "raw_quality_report", "change_split_raw_flags"}
+               "explode_extras", "explode_exclusions", "recipe_components", "raw_quality_report"}
 
-# Reports that count exact copies of raw trip reports once, which cleaned trips no longer tell apart.
-RAW_TRIP_REPORTS = {"success_rate", "success_rate_exact", "cancellations_by_reason", "courier_scorecard"}
+# Reports that count exact copies of raw trip reports once, which cleaned trips no longer tell apart, or test the raw text of lines.
+RAW_REPORTS = {"success_rate", "success_rate_exact", "cancellations_by_reason", "courier_scorecard", "change_split_raw_flags"}
 
 
 def batch_reports() -> list[str]:
@@ -174,7 +172,7 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
         path = table.latest_path()
         if path is None:
             path = table.next_path()
-            tables = raw if name in RAW_TRIP_REPORTS else staged
+            tables = raw if name in RAW_REPORTS else staged
             getattr(reports, name)(spark, folder, tables).write.mode("errorifexists").parquet(path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")

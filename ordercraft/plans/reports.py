@@ -363,6 +363,11 @@ def review_words(spark: SparkSession, folder: str, tables: Tables | None = None)
     return rating_ops.review_words(_t(spark, folder, tables).ratings)
 
 
+def delivery_report(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return rating_ops.delivery_report(t.ratings, t.order_lines, t.trips)
+
+
 def delivery_report_minute_field(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
     return rating_ops.delivery_report(t.ratings, t.order_lines, t.trips, lead="minute_field")

@@ -113,6 +113,17 @@ def test_full_batch_resumes(spark, fixture_dir):
     assert list_runs(spark, out) == {1: True}
 
 
+def test_full_batch_holds_the_delivery_report_and_the_split_by_raw_text(spark, fixture_dir, monkeypatch):
+    wanted = {"delivery_report", "change_split_raw_flags"}
+    names = [name for name in jobs.batch_reports() if name in wanted]
+    monkeypatch.setattr(jobs, "batch_reports", lambda: names)
+    rows = jobs.full_report_batch(spark, fixture_dir, tempfile.mkdtemp(prefix="ordercraft-batch-")).collect()
+    assert {r.report for r in rows} == wanted
+    for row in rows:
+        direct = getattr(jobs.reports, row.report)(spark, fixture_dir)
+        assert sorted(map(str, spark.read.parquet(row.path).collect())) == sorted(map(str, direct.collect()))
+
+
 def test_full_report_batch_sees_new_input_after_a_finished_run_and_resumes_a_stopped_one(spark, fixture_dir, monkeypatch):
     monkeypatch.setattr(jobs, "batch_reports", lambda: ["item_count", "order_count_total"])
     folder, out = tempfile.mkdtemp(prefix="ordercraft-input-") + "/in", tempfile.mkdtemp(prefix="ordercraft-batch-")
