@@ -4,8 +4,9 @@ Two documents with a Jaccard similarity of at least t share one of the first
 n - ceil(t n) + 1 shingles of their sets, whatever fixed order the shingles
 have: their prefixes. With rare shingles first, texts that only share a common
 passage rarely meet. The join collapses documents with equal sets, then sets with
-equal prefixes and sizes, compares these groups by size and by the position of
-the shared shingle, and only then expands the groups and verifies their members.
+equal prefixes and sizes, and drops what is too small for its lists once per group.
+Then it expands the groups, compares their members by size and by the position of
+the shared shingle, and verifies the pairs that are left.
 
 Hundreds of near copies of one text all meet in the same lists. Instead of
 all their pairs, each is first compared with the one member of its list that
