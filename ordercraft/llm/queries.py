@@ -7,18 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm.bpe import ByteBpe
+from ordercraft.llm.alignment import alignment_scores
+from ordercraft.llm.bpe import ByteBpe, read_ranks
 from ordercraft.llm.decontaminate import find_benchmark_items
+from ordercraft.llm.divergence import source_divergence
 from ordercraft.llm.embedding_dedup import near_duplicate_vectors
+from ordercraft.llm.encoders import encode_by_ranks
 from ordercraft.llm.html_text import extract_main_text
 from ordercraft.llm.language import identify_language
 from ordercraft.llm.line_dedup import dedup_lines
 from ordercraft.llm.ngram_join import ngram_components
+from ordercraft.llm.packing import SentenceEnds, pack_documents
 from ordercraft.llm.pii import KINDS, find_personal_data
 from ordercraft.llm.quality import score_quality
 from ordercraft.llm.token_files import token_counts
 
 ENGLISH_RANKS, MANY_LANGUAGES_RANKS = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 50256  # the first id that both vocabularies leave free
 
 
@@ -26,8 +31,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer(spark: SparkSession, ranks: str) -> ByteBpe:
-    return ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], ranks))
+    return ByteBpe(spark, _tokenizer_file(ranks))
 
 
 def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +102,20 @@ def token_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, counted in flat token files of the whole corpus."""
     bpe = tokenizer(spark, MANY_LANGUAGES_RANKS)
     return token_counts(bpe.encode(_table(spark, folder, "documents")), END_OF_DOCUMENT)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common its alignments are."""
+    return alignment_scores(_table(spark, folder, "documents"), _tokenizer_file(ENGLISH_RANKS), _tokenizer_file(PIECES))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources of a language use other words than the rest, and which words those are."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as sequences of at most 1024 tokens: where each piece of a document lies."""
+    ranks = _tokenizer_file(ENGLISH_RANKS)
+    pieces = pack_documents(encode_by_ranks(_table(spark, folder, "documents"), ranks), SentenceEnds(read_ranks(ranks)))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
