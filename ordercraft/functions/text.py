@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # and decimal digits, optional white space, bounded by commas or the text ends.
 _ID_TOKEN = r"(?:^|,)\s*([+-]?[0-9]+)\s*(?=,|$)"
 _WHOLE_INT = r"^[+-]?[0-9]+$"
-_PICKUP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_PICKUP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _DISTANCE = r"^([0-9]+(?:\.[0-9]+)?)(?:km)?$"
 _DURATION = r"^([0-9]+)(?:minutes?|mins)?$"
 _WHITE_SPACE = " \t\n\r\f\u000b"

@@ -17,6 +17,8 @@ TRIP_COLUMNS = ["order_id", "courier_id", "pickup_time", "distance_km", "duratio
 # Order in which line ids are handed out; the raw list text is compared, not the parsed ids.
 RECORD_ORDER = ["order_id", "product_id", "exclusions", "extras", "customer_id", "order_time"]
 COPIES_AT_ONCE = 1 << 16
+# Lines are numbered together for so many bits of neighbouring order ids.
+ORDER_BITS = 14
 
 
 def list_column(lines: DataFrame, column: str) -> Column:
@@ -101,45 +103,42 @@ def _rows_before(groups: list[str], order: list[str]) -> Column:
     return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
 
 
-def _shift_by(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Add to ``_before`` of each row the ``_before`` of its group."""
-    offsets = groups.select(*[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_before").alias("_offset"))
-    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
-    return rows.join(offsets, same).withColumn("_before", F.col("_before") + F.col("_offset")).select(rows.columns)
+def _groups_before(groups: DataFrame, widths: list[int]) -> DataFrame:
+    """``_group, _offset``: the sum of ``_n`` over all groups with a lesser number.
+
+    Neighbouring groups are summed up in stretches of ``2 ** widths[0]`` numbers, these in wider
+    ones and so on, so that no window holds more.
+    """
+    if not widths:
+        return groups.select("_group", _rows_before([], ["_group"]).alias("_offset"))
+    wide = groups.withColumn("_wide", F.shiftright("_group", widths[0]))
+    above = _groups_before(wide.groupBy(F.col("_wide").alias("_group")).agg(F.sum("_n").alias("_n")), widths[1:]).select(
+        F.col("_group").alias("_wide"), F.col("_offset").alias("_above"))
+    return wide.withColumn("_inside", _rows_before(["_wide"], ["_group"])).join(above, "_wide").select(
+        "_group", (F.col("_inside") + F.col("_above")).alias("_offset"))
 
 
 def with_record_id(lines: DataFrame) -> DataFrame:
     """Number lines 1..N in ``RECORD_ORDER`` (NULLs first) without gaps.
 
-    A line's id is the number of lines before it, and every part of that number is
-    a count by values of the data: lines earlier in the same order and product,
-    products earlier in the order, orders earlier in a block of neighbouring order
-    ids, and so on up. So ids depend neither on file order, partitioning and
+    A line's id is the number of lines before it: those earlier among neighbouring order
+    ids, which one shuffle brings together, and those of all lower order ids. Both are
+    counts by values of the data. So ids depend neither on file order, partitioning and
     settings nor on any two reads of a shuffle agreeing. Identical lines are
-    counted before the first shuffle, and no window holds more than one product of an
-    order, one menu or 2^22 ids, however large the table is.
+    counted before the first shuffle.
     """
     lines = lines.select(*LINE_COLUMNS)
-    product, blocks = ["order_id", "product_id"], {"_block": 21, "_area": 42}
-    rows = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_before", _rows_before(product, [c for c in RECORD_ORDER if c not in product]))
-
-    per_product = lines.groupBy(*product).agg(F.count(F.lit(1)).alias("_n"))
-    per_order = per_product.groupBy("order_id").agg(F.sum("_n").alias("_n")).withColumns(
-        {name: F.shiftright("order_id", bits) for name, bits in blocks.items()})
-    per_block = per_order.groupBy("_block", "_area").agg(F.sum("_n").alias("_n"))
-    per_area = per_block.groupBy("_area").agg(F.sum("_n").alias("_n")).withColumn("_before", _rows_before([], ["_area"]))
-
-    per_block = _shift_by(per_block.withColumn("_before", _rows_before(["_area"], ["_block"])), per_area, ["_area"])
-    per_order = _shift_by(per_order.withColumn("_before", _rows_before(["_block"], ["order_id"])), per_block, ["_block"])
-    per_product = _shift_by(per_product.withColumn("_before", _rows_before(["order_id"], ["product_id"])),
-                            per_order, ["order_id"])
+    group = F.coalesce(F.shiftright("order_id", ORDER_BITS), F.lit(-(1 << 50)))  # lines without an order come first
+    rows = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).withColumn("_group", group)
+    offsets = _groups_before(lines.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_n")), [20, 20])
+    numbered_rows = rows.withColumn("_inside", _rows_before(["_group"], RECORD_ORDER)).join(offsets, "_group").withColumn(
+        "_before", F.col("_inside") + F.col("_offset"))
 
     # Copies are written out in stretches, so that no array grows with their number.
-    numbered_rows = _shift_by(rows, per_product, product).withColumn(
+    stretches = numbered_rows.withColumn(
         "_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long"))))
     last = F.least(F.col("_from") + COPIES_AT_ONCE, F.col("_n"))
-    return numbered_rows.select(
+    return stretches.select(
         F.explode(F.sequence(F.col("_before") + F.col("_from") + 1, F.col("_before") + last)).alias("record_id"),
         *LINE_COLUMNS)
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ordercraft.operators.prepare import (
-    delivered_trip_rows, list_column, recipe_arrays, recipe_components, rows_at_max,
+    delivered_trip_rows, list_column, numbered, recipe_arrays, recipe_components, rows_at_max,
 )
 
 
@@ -57,56 +58,61 @@ def _label(name: Column, excluded: Column, extra: Column, style: str) -> Column:
         F.when(F.size(extra) > 0, F.concat(F.lit("Extra "), F.array_join(extra, extra_sep))))
 
 
-def line_labels(numbered_lines: DataFrame, products: DataFrame, components: DataFrame,
-                style: str = "sql") -> DataFrame:
+PATTERN = ["product_id", "_exclusions", "_extras"]
+
+
+def _with_pattern(lines: DataFrame) -> DataFrame:
+    """Lines with both change lists as keys, in which a missing text is empty."""
+    blank = F.array().cast("array<int>") if isinstance(lines.schema["extras"].dataType, ArrayType) else F.lit("")
+    return lines.withColumns({f"_{c}": F.coalesce(c, blank) for c in ("exclusions", "extras")})
+
+
+def _patterns(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every known product and pair of change lists that occurs, once, with the product's name.
+
+    Most lines share a few patterns, so texts are worked out for patterns and then joined to the lines.
+    """
+    return _with_pattern(lines).select(*PATTERN).distinct().join(products.select("product_id", "product_name"), "product_id")
+
+
+def line_labels(lines: DataFrame, products: DataFrame, components: DataFrame, style: str = "sql") -> DataFrame:
     """``record_id, customer_id, product_id, order_time, label`` per line of a known product.
 
     The label is the product name, then 'Exclusion a, b' and 'Extra a,b' with
     known component names sorted by code point, joined by ' - '. ``style='menu'``
-    writes 'Exclude' and always ', '. ``numbered_lines`` are raw lines with
-    ``record_id``. The ids are exploded, joined to the components and gathered per line.
+    writes 'Exclude' and always ', '. Lines without ``record_id`` are numbered.
     """
-    lines = numbered_lines.select("record_id", "customer_id", "product_id", "order_time",
-                                  list_column(numbered_lines, "exclusions").alias("_ex"),
-                                  list_column(numbered_lines, "extras").alias("_xt"))
-    lines = lines.join(products.select("product_id", "product_name"), "product_id")
-    tokens = (lines.select("record_id", F.lit(True).alias("_is_ex"), F.explode("_ex").alias("component_id"))
-              .unionByName(lines.select("record_id", F.lit(False).alias("_is_ex"),
-                                        F.explode("_xt").alias("component_id"))))
-    gathered = (tokens.join(components.select("component_id", "component_name"), "component_id")
-                .groupBy("record_id").agg(
-                    F.array_sort(F.collect_list(F.when(F.col("_is_ex"), F.col("component_name")))).alias("_exn"),
-                    F.array_sort(F.collect_list(F.when(~F.col("_is_ex"), F.col("component_name")))).alias("_xtn")))
-    empty = F.array().cast("array<string>")
-    lines = (lines.join(gathered, "record_id", "left")
-             .withColumns({"_exn": F.coalesce("_exn", empty), "_xtn": F.coalesce("_xtn", empty)}))
-    return lines.select("record_id", "customer_id", "product_id", "order_time",
-                        _label(F.col("product_name"), F.col("_exn"), F.col("_xtn"), style).alias("label"))
-
-
-def line_components(numbered_lines: DataFrame, products: DataFrame, recipes: DataFrame, components: DataFrame,
+    patterns = _patterns(lines, products)
+    ids = [F.transform(list_column(patterns, column), lambda i: F.struct(F.lit(extra).alias("_is_extra"), i.alias("component_id")))
+           for column, extra in (("_exclusions", False), ("_extras", True))]
+    named = patterns.select(*PATTERN, "product_name", F.inline_outer(F.concat(*ids))).join(
+        components.select("component_id", "component_name"), "component_id", "left")
+    excluded, extra = (F.array_sort(F.collect_list(F.when(F.col("_is_extra") == is_extra, F.col("component_name"))))
+                       for is_extra in (False, True))
+    texts = named.groupBy(*PATTERN).agg(F.first("product_name").alias("_name"), excluded.alias("_excluded"), extra.alias("_extra")).select(
+        *PATTERN, _label(F.col("_name"), F.col("_excluded"), F.col("_extra"), style).alias("label"))
+    return _with_pattern(numbered(lines)).join(texts, PATTERN).select("record_id", "customer_id", "product_id", "order_time", "label")
+
+
+def line_components(lines: DataFrame, products: DataFrame, recipes: DataFrame, components: DataFrame,
                     style: str = "sql") -> DataFrame:
     """``record_id, components``: the product's recipe after exclusions, extras marked '2x'.
 
     Exclusion beats extra and extras outside the recipe are ignored. Entries are
     sorted by the unprefixed name; the text starts with the product name and ':'
     (': ' with ``style='menu'``). Lines of unknown products or with nothing left
-    are absent. The per-product recipe array joins the lines on ``product_id``.
+    are absent. Lines without ``record_id`` are numbered.
     """
-    lines = (numbered_lines.select("record_id", "product_id", list_column(numbered_lines, "exclusions").alias("_ex"),
-                                   list_column(numbered_lines, "extras").alias("_xt"))
-             .join(products.select("product_id", "product_name"), "product_id")
-             .join(recipe_arrays(recipes, components), "product_id"))
-    kept = F.filter("recipe", lambda c: ~F.array_contains(F.col("_ex"), c["component_id"]))
-    entries = F.array_sort(F.transform(kept, lambda c: F.struct(
-        c["component_name"].alias("k"),
-        F.concat(F.when(F.array_contains(F.col("_xt"), c["component_id"]), F.lit("2x")).otherwise(F.lit("")),
-                 c["component_name"]).alias("v"))))
-    text = F.array_join(F.transform(entries, lambda e: e["v"]), ", ")
+    patterns = _patterns(lines, products)
+    patterns = patterns.withColumns({"_ex": list_column(patterns, "_exclusions"), "_xt": list_column(patterns, "_extras")}) \
+        .join(recipe_arrays(recipes, components), "product_id")
+    kept = F.filter("recipe", lambda c: ~F.array_contains(F.col("_ex"), c["component_id"]))  # sorted by name
+    text = F.array_join(F.transform(kept, lambda c: F.concat(
+        F.when(F.array_contains(F.col("_xt"), c["component_id"]), F.lit("2x")).otherwise(F.lit("")), c["component_name"])), ", ")
     sep = ": " if style == "menu" else ":"
-    return (lines.where(F.size(kept) > 0)
-            .select("record_id", F.when(F.col("product_name").isNull(), text)
-                    .otherwise(F.concat(F.col("product_name"), F.lit(sep), text)).alias("components")))
+    texts = patterns.where(F.size(kept) > 0).select(*PATTERN, F.concat(
+        F.coalesce(F.concat("product_name", F.lit(sep)), F.lit("")), text).alias("components"))
+    return _with_pattern(numbered(lines)).join(texts, PATTERN).select("record_id", "components")
 
 
 def _line_configs(lines: DataFrame, trips: DataFrame | None, by_day: bool) -> DataFrame:

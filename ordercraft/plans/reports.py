@@ -268,22 +268,22 @@ def top_exclusion(spark: SparkSession, folder: str, tables: Tables | None = None
 
 def line_labels(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
-    return recipes.line_labels(prepare.numbered(t.order_lines), t.products, t.components)
+    return recipes.line_labels(t.order_lines, t.products, t.components)
 
 
 def line_labels_menu(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
-    return recipes.line_labels(prepare.numbered(t.order_lines), t.products, t.components, style="menu")
+    return recipes.line_labels(t.order_lines, t.products, t.components, style="menu")
 
 
 def line_components(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
-    return recipes.line_components(prepare.numbered(t.order_lines), t.products, t.recipes, t.components)
+    return recipes.line_components(t.order_lines, t.products, t.recipes, t.components)
 
 
 def line_components_menu(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     t = _t(spark, folder, tables)
-    return recipes.line_components(prepare.numbered(t.order_lines), t.products, t.recipes, t.components,
+    return recipes.line_components(t.order_lines, t.products, t.recipes, t.components,
                                    style="menu")
 
 
