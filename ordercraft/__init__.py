@@ -15,4 +15,4 @@ Layout:
 * ``streaming`` Structured Streaming ingest and live reports
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -12,23 +12,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ordercraft.operators import prepare, quality, recipes
 from ordercraft.operators import ratings as rating_ops
 from ordercraft.plans import reports
-from ordercraft.sources.storage import VersionedTable, finish_run, list_runs, save_named
+from ordercraft.sources.storage import BucketedTable, VersionedTable, exists, fingerprint, list_runs, mark, save_clustered, save_named
 from ordercraft.session import job_dir
 from ordercraft.sources import Tables
-from ordercraft.sources.schemas import CLEAN_TRIPS, RATINGS
+from ordercraft.sources.schemas import CLEAN_TRIPS, RATINGS, SCHEMAS
 
 
 def stage_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Store numbered, cleaned lines as ``staged_lines`` and cleaned trips as ``staged_trips``;
-    return the stored lines."""
+    """Store numbered, cleaned lines as ``staged_lines`` and cleaned trips as ``staged_trips``, both in
+    buckets by order, so that reports join them without a shuffle; return the stored lines."""
     t = Tables(spark, folder)
     root = job_dir(spark, "stage_tables", folder)
-    save_named(prepare.clean_trips(t.trips), "staged_trips", f"{root}/trips")
-    return save_named(prepare.numbered_clean_lines(t.order_lines), "staged_lines", f"{root}/lines")
+    save_clustered(prepare.clean_trips(t.trips), "staged_trips", f"{root}/trips", "order_id")
+    return save_clustered(prepare.numbered_clean_lines(t.order_lines), "staged_lines", f"{root}/lines", "order_id")
 
 
 def stage_cleaned_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,45 +79,48 @@ def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     return save_named(reports.delivery_report(spark, folder), "delivery_report", job_dir(spark, "delivery_report", folder) + "/report")
 
 
-def merge_latest_ratings(batch: DataFrame, table: VersionedTable) -> DataFrame:
+def merge_latest_ratings(batch: DataFrame, table: BucketedTable) -> DataFrame:
     """Upsert ``batch`` into the ratings table keyed by order, keeping each order's latest
     rating; a late older row never replaces a newer one and re-applying a batch changes nothing."""
-    current = table.current(RATINGS)
-    return table.commit(rating_ops.latest_per_order(current.unionByName(batch.select(*current.columns))))
+    return table.merge(batch, rating_ops.latest_per_order)
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    table = VersionedTable(spark, job_dir(spark, "latest_ratings", folder) + "/ratings", "latest_ratings")
-    return merge_latest_ratings(t.ratings, table)
+    """Upsert the ratings into the stored table of each order's latest one, bound to ``latest_ratings``."""
+    table = BucketedTable(spark, job_dir(spark, "latest_ratings", folder), "order_id", RATINGS)
+    merged = merge_latest_ratings(Tables(spark, folder).ratings, table)
+    merged.createOrReplaceTempView("latest_ratings")
+    return merged
+
+
+TRIP_REPORTS = StructType([*CLEAN_TRIPS.fields, StructField("is_conflict", BooleanType())])
 
 
-def merge_trips(batch: DataFrame, curated: VersionedTable, conflicts: VersionedTable) -> DataFrame:
-    """Merge cleaned trip reports into a table with one row per order.
+def _with_conflicts(reports_: DataFrame) -> DataFrame:
+    """Distinct reports (NULLs equal) and whether their order has several. Copies collapse before the
+    shuffle, and no order's rows are gathered into one list."""
+    rows = reports_.drop("is_conflict").distinct()
+    per_order = rows.groupBy("order_id").agg((F.count(F.lit(1)) > 1).alias("is_conflict"))
+    return rows.join(per_order, "order_id")
 
-    The reports already held (curated and conflicting) and the batch are reduced
-    to distinct rows (NULLs equal), counted per order and joined back: an order
-    with one distinct row is curated, one with several goes, with all its rows,
-    to the conflicts table. Copies collapse map-side, no order's rows are
-    gathered into one list, and re-applying a batch is idempotent.
+
+def merge_trips(batch: DataFrame, table: BucketedTable) -> tuple[DataFrame, DataFrame]:
+    """Merge cleaned trip reports and return the curated ones, one row per order, and the conflicting ones.
+
+    An order whose reports all agree is curated; one with different reports goes, with all of them, to the
+    conflicts. Re-applying a batch changes nothing.
     """
-    columns = [f.name for f in CLEAN_TRIPS.fields]
-    known = curated.current(CLEAN_TRIPS).unionByName(conflicts.current(CLEAN_TRIPS))
-    rows = known.unionByName(batch.select(*columns)).distinct()
-    per_order = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
-    tagged = rows.join(per_order, "order_id").select(*columns, "_versions").persist()
-    try:
-        conflicts.commit(tagged.where(F.col("_versions") > 1).select(*columns))
-        return curated.commit(tagged.where(F.col("_versions") == 1).select(*columns))
-    finally:
-        tagged.unpersist()
+    merged = table.merge(batch.withColumn("is_conflict", F.lit(False)), _with_conflicts)
+    return merged.where(~F.col("is_conflict")).drop("is_conflict"), merged.where("is_conflict").drop("is_conflict")
 
 
 def trips_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    root = job_dir(spark, "trips_dedup_merge", folder)
-    return merge_trips(prepare.clean_trips(t.trips), VersionedTable(spark, f"{root}/curated", "trips_curated"),
-                       VersionedTable(spark, f"{root}/conflicts", "trips_conflicts"))
+    """Merge the trip reports into the stored table, bound to ``trips_curated`` and ``trips_conflicts``."""
+    table = BucketedTable(spark, job_dir(spark, "trips_dedup_merge", folder), "order_id", TRIP_REPORTS)
+    curated, conflicts = merge_trips(prepare.clean_trips(Tables(spark, folder).trips), table)
+    curated.createOrReplaceTempView("trips_curated")
+    conflicts.createOrReplaceTempView("trips_conflicts")
+    return curated
 
 
 # Jobs of the reports module that prepare or inspect raw text instead of reporting.
@@ -149,16 +153,18 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
 
     The raw lines and trips are parsed once: cleaned, numbered lines and cleaned
     trips are staged first and every report reads them instead of the raw text.
-    Each run has a folder ``run=<n>`` below ``out``. A run that was stopped is taken
-    up where it ended; after a finished one, the next call starts anew from
-    the tables as they are then. Returns a manifest
+    Each run has a folder ``run=<n>`` below ``out`` and notes the fingerprint of its input files. A run that was
+    stopped is taken up where it ended if its input is still the same; otherwise the next call starts anew from
+    the tables as they are then, so no run mixes two states of them. Returns a manifest
     ``report, path, n_rows`` read back from the stored outputs.
     """
     out = (out or job_dir(spark, "full_report_batch", folder)).rstrip("/")
     runs = list_runs(spark, out)
-    number = max(runs, default=1)
-    if runs.get(number):
+    number = max(runs, default=0)
+    inputs = f"_INPUTS-{fingerprint(spark, [f'{folder}/{name}.parquet' for name in SCHEMAS])}"
+    if runs.get(number, True) or not exists(spark, f"{out}/run={number}/{inputs}"):
         number += 1
+        mark(spark, f"{out}/run={number}/{inputs}")
     out = f"{out}/run={number}"
     raw = Tables(spark, folder)
     staged = Tables(spark, folder, staged={
@@ -177,5 +183,5 @@ def full_report_batch(spark: SparkSession, folder: str, out: str | None = None)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows")
         manifest = part if manifest is None else manifest.unionByName(part)
-    finish_run(spark, out)
+    mark(spark, f"{out}/_FINISHED")
     return manifest

@@ -11,9 +11,12 @@ the same code works on local disk, HDFS and object stores.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -55,11 +58,24 @@ def list_runs(spark: SparkSession, root: str) -> dict[int, bool]:
             if name.startswith("run=") and name[4:].isdigit()}
 
 
-def finish_run(spark: SparkSession, folder: str) -> None:
-    fs, marker = _fs_path(spark, f"{folder}/_FINISHED")
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    fs, marker = _fs_path(spark, path)
     fs.createNewFile(marker)
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files below the paths; it changes when any of them does."""
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:32]
+
+
 class VersionedTable:
     """A table stored as immutable versions ``<root>/v=<n>``, bound to ``name`` when read.
 
@@ -102,40 +118,89 @@ def save_named(df: DataFrame, name: str, root: str) -> DataFrame:
     return VersionedTable(df.sparkSession, root, name).commit(df)
 
 
+def save_clustered(df: DataFrame, name: str, root: str, key: str, buckets: int = 64) -> DataFrame:
+    """Store ``df`` as the next version of the table at ``root``, in buckets by ``key``, and bind ``name`` to it.
+
+    Tables with as many buckets by the same key join and group by it without a shuffle. The catalog of the session knows
+    each version as a table of its own.
+    """
+    table = VersionedTable(df.sparkSession, root, name)
+    path = table.next_path()
+    entry = f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(entry)
+    stored = df.sparkSession.table(entry)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+class BucketedTable:
+    """A table with a key, cut into buckets by the key's hash; a merge rewrites only those that its batch touches.
+
+    Each merge writes a version ``v=<n>`` with the buckets it changed, and readers take every bucket from the newest
+    committed version that has it. Merges may change rows but never remove a key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema, buckets: int = 64):
+        self.spark, self.root = spark, f"{root.rstrip('/')}/buckets={buckets}"
+        self.schema, self.columns = schema, [f.name for f in schema.fields]
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def paths(self) -> dict[int, str]:
+        """Where the current rows of each bucket lie."""
+        return {int(name[7:]): f"{self.root}/v={n}/{name}" for n in list_versions(self.spark, self.root)
+                for name in _children(self.spark, f"{self.root}/v={n}") if name.startswith("bucket=")}
+
+    def current(self, buckets: list[int] | None = None) -> DataFrame:
+        paths = [path for bucket, path in sorted(self.paths().items()) if buckets is None or bucket in buckets]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the buckets of the batch's keys by `combine` of their current rows and the batch; return the whole table."""
+        batch = batch.select(*self.columns)
+        touched = [row[0] for row in batch.select(self._bucket).distinct().collect()]  # at most one row a bucket
+        if touched:
+            rows = combine(self.current(touched).unionByName(batch)).select(*self.columns)
+            number = max(list_versions(self.spark, self.root, committed=False), default=0) + 1
+            rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket").write.mode("errorifexists").partitionBy(
+                "bucket").parquet(f"{self.root}/v={number}")
+        return self.current()
+
+
 class BatchLog:
     """Exactly-once record of micro-batch outputs without overwriting.
 
     ``write`` puts a batch's rows in a new folder and then creates the marker
     ``_commits/<batch id>/<folder>``; a batch that has a marker is skipped, so a
     retried batch is recorded once. A write looks up its own batch only, however
-    many came before. Readers see committed folders only.
+    many came before. ``append`` adds a batch that has no id under a marker of its own, so
+    jobs that append at the same time never meet. Readers see committed folders only.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
+    def committed(self) -> dict[str, str]:
+        """The folder of each committed batch, by its id or, for appended ones, its marker."""
         fs, commits = _fs_path(self.spark, f"{self.root}/_commits")
         found = {}
         if fs.exists(commits):
             markers = fs.listFiles(commits, True)
             while markers.hasNext():
                 marker = markers.next().getPath()
-                found[int(marker.getParent().getName())] = f"{self.root}/data/{marker.getName()}"
+                found[marker.getParent().getName()] = f"{self.root}/data/{marker.getName()}"
         return found
 
-    def next_id(self) -> int:
-        """The id after those of all committed batches, for callers that number batches as they come."""
-        return max((int(name) for name in _children(self.spark, f"{self.root}/_commits")), default=-1) + 1
+    def append(self, df: DataFrame) -> None:
+        self._commit(df, f"appended-{uuid.uuid4().hex}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        commits = f"{self.root}/_commits/{batch_id:012d}"
-        if _children(self.spark, commits):
-            return
-        folder = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        if not _children(self.spark, f"{self.root}/_commits/{batch_id:012d}"):
+            self._commit(df, f"{batch_id:012d}")
+
+    def _commit(self, df: DataFrame, batch: str) -> None:
+        folder = f"{batch}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{folder}")
-        fs, marker = _fs_path(self.spark, f"{commits}/{folder}")
-        fs.createNewFile(marker)
+        mark(self.spark, f"{self.root}/_commits/{batch}/{folder}")
 
     def read_all(self, schema) -> DataFrame:
         paths = [p for _, p in sorted(self.committed().items())]

@@ -22,6 +22,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordercraft.operators.prepare import clean_lines, clean_trips
 from ordercraft.operators.sessions import shift_sessions
@@ -50,7 +51,8 @@ def _log_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 HOURLY = "window_start timestamp_ntz, window_end timestamp_ntz, n_items bigint"
 DAILY = "rating_date date, n_ratings bigint, avg_rating double"
-DELTAS = "product_id bigint, n_items bigint"
+ORDER_COUNTS = StructType([StructField("order_id", LongType()), StructField("product_id", LongType()),
+                           StructField("trip", CLEAN_TRIPS), StructField("n", LongType())])
 
 
 # Ingest
@@ -134,32 +136,38 @@ def _delivered_stream(trips: DataFrame) -> DataFrame:
                                     & F.col("duration_min").isNotNull())
 
 
-def start_delivered_by_product(lines: DataFrame, trips: DataFrame, deltas: str, checkpoint: str,
+def start_delivered_by_product(lines: DataFrame, trips: DataFrame, counts: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Match line and trip streams on ``order_id`` in either arrival order and store, per
-    micro-batch, the newly matched delivered items per product.
+    """Store, per micro-batch, how many lines of each product and which delivered trips came in for each order.
 
-    A trip may follow its lines, or they it, at any distance, so the join state keeps
-    both sides; a state store on local disk (RocksDB) keeps that off the heap.
+    A trip may follow its lines, or they it, at any distance. So the stream keeps no state to join them in:
+    `delivered_so_far` pairs the stored counts, which are far fewer than the lines.
     """
-    trip_side = _delivered_stream(trips).dropDuplicates().select(F.col("order_id").alias("_trip_order"))
-    pairs = (lines.select("order_id", "product_id").join(trip_side, F.col("order_id") == F.col("_trip_order"))
-             .select("order_id", "product_id"))
-    write = _log_writer(deltas)
+    trip_columns = [f.name for f in CLEAN_TRIPS.fields]
+    arrivals = lines.select("order_id", "product_id", F.lit(None).cast(CLEAN_TRIPS).alias("trip")).unionByName(
+        _delivered_stream(trips).select("order_id", F.lit(None).cast("long").alias("product_id"), F.struct(*trip_columns).alias("trip")))
+    write = _log_writer(counts)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_items")), batch_id)
+        write(batch.groupBy("order_id", "product_id", "trip").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    writer = pairs.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
+    writer = arrivals.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def delivered_so_far(spark: SparkSession, counts: str) -> DataFrame:
+    """``product_id, n_items``: delivered items per product in all that `start_delivered_by_product` stored."""
+    stored = BatchLog(spark, counts).read_all(ORDER_COUNTS)
+    per_order = stored.where("trip is null").groupBy("order_id", "product_id").agg(F.sum("n").alias("n"))
+    n_trips = stored.where("trip is not null").select("trip").distinct().groupBy("trip.order_id").agg(F.count(F.lit(1)).alias("n_trips"))
+    return per_order.join(n_trips, "order_id").groupBy("product_id").agg(F.sum(F.col("n") * F.col("n_trips")).cast("long").alias("n_items"))
+
+
 def delivered_by_product_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "delivered_by_product_stream", folder)
     _finish(start_delivered_by_product(stream_table(spark, folder, "order_lines"), stream_table(spark, folder, "trips"),
-                                       f"{root}/deltas", f"{root}/checkpoint"))
-    return (BatchLog(spark, f"{root}/deltas").read_all(DELTAS).groupBy("product_id")
-            .agg(F.sum("n_items").cast("long").alias("n_items")))
+                                       f"{root}/counts", f"{root}/checkpoint"))
+    return delivered_so_far(spark, f"{root}/counts")
 
 
 def start_trip_landing(trips: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

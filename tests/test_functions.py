@@ -42,8 +42,8 @@ def test_duration(spark):
 
 def test_pickup_and_cancellation(spark):
     texts = ["2021-01-04 10:10:00", "2021-02-30 10:00:00", "2021-1-5 10:00:00", "null", "", None,
-             "2021-01-04T10:10:00"]
-    assert values(spark, texts, parse_pickup) == [dt.datetime(2021, 1, 4, 10, 10), None, None, None, None, None, None]
+             "2021-01-04T10:10:00", "2021-01-04 10:10:00\n"]
+    assert values(spark, texts, parse_pickup) == [dt.datetime(2021, 1, 4, 10, 10), *[None] * 7]
     reasons = ["Customer Cancellation", " ", "", "NULL", None, "customer cancellation "]
     assert values(spark, reasons, clean_cancellation) == ["Customer Cancellation", None, None, None, None,
                                                           "customer cancellation "]

@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 import tempfile
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordercraft.operators.ratings import append_ratings
+from ordercraft.operators.ratings import append_ratings, load_by_month
 from ordercraft.plans import jobs
-from ordercraft.sources.storage import BatchLog, VersionedTable, list_runs
+from ordercraft.sources.storage import BatchLog, BucketedTable, VersionedTable, list_runs
 from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_LINES, RATINGS
-from ordercraft.sources.tables import SchemaMismatch, read_table
+from ordercraft.sources.tables import SchemaMismatch, Tables, read_table
 from ordercraft.streaming import jobs as streaming
 
 
@@ -23,8 +26,8 @@ def test_batch_log_records_a_retried_batch_once(spark):
     log.write(rows, 0)
     log.write(rows, 0)
     log.write(rows, 1)
-    assert log.read_all(streaming.DELTAS).count() == 2
-    assert sorted(log.committed()) == [0, 1]
+    assert log.read_all(rows.schema).count() == 2
+    assert len(log.committed()) == 2
 
 
 def test_staging_reruns_replace(spark, fixture_dir):
@@ -37,6 +40,21 @@ def test_staging_reruns_replace(spark, fixture_dir):
     assert jobs.stage_cleaned_orders(spark, fixture_dir).count() == 0
 
 
+def test_reports_on_staged_tables_join_orders_without_a_shuffle(spark, fixture_dir, capsys):
+    lines = jobs.stage_tables(spark, fixture_dir)
+    staged = Tables(spark, fixture_dir, staged={"order_lines": lines, "trips": spark.table("staged_trips")})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        report = jobs.reports.delivered_by_product(spark, fixture_dir, staged)
+        report.explain()
+        shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+        assert shuffles and not [line for line in shuffles if "order_id" in line]
+        assert sorted(map(tuple, report.collect())) == sorted(map(tuple, jobs.reports.delivered_by_product(spark, fixture_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_declared_schema_is_enforced(spark):
     folder = tempfile.mkdtemp(prefix="ordercraft-badschema-")
     spark.createDataFrame([(1, "x")], "order_id string, courier_id string").write.parquet(f"{folder}/trips.parquet")
@@ -44,8 +62,12 @@ def test_declared_schema_is_enforced(spark):
         read_table(spark, folder, "trips", verify=True)
 
 
+def files_below(folder: str) -> dict[str, float]:
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
+
+
 def test_latest_rating_survives_late_older_rows(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="ordercraft-latest-") + "/t", "latest_test")
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="ordercraft-latest-"), "order_id", RATINGS)
     newer = spark.createDataFrame([(1, 2, "late", dt.datetime(2022, 1, 2)), (2, 5, None, dt.datetime(2022, 1, 1))],
                                   RATINGS)
     older = spark.createDataFrame([(1, 5, "early", dt.datetime(2022, 1, 1)), (2, 3, "tie", dt.datetime(2022, 1, 1))],
@@ -57,17 +79,32 @@ def test_latest_rating_survives_late_older_rows(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, result.collect()))
 
 
+def test_a_merge_of_one_order_leaves_other_buckets_alone(spark):
+    root = tempfile.mkdtemp(prefix="ordercraft-buckets-")
+    table = BucketedTable(spark, root, "order_id", RATINGS, buckets=8)
+    t = dt.datetime(2022, 1, 1)
+    # Made-up ratings of 100 orders, then a newer one of a single order.
+    jobs.merge_latest_ratings(spark.createDataFrame([(i, 3, None, t) for i in range(100)], RATINGS), table)
+    before, files = table.paths(), files_below(root)
+    merged = jobs.merge_latest_ratings(spark.createDataFrame([(7, 1, "cold", t + dt.timedelta(days=1))], RATINGS), table)
+    assert len(before) == 8 and len(before.items() ^ table.paths().items()) == 2
+    assert files.items() <= files_below(root).items()
+    assert {r.order_id: r.rating for r in merged.collect()} == {i: 1 if i == 7 else 3 for i in range(100)}
+    assert table.merge(merged.limit(0), lambda rows: rows).count() == 100
+
+
 def test_trip_merge_sets_conflicts_aside(spark):
-    root = tempfile.mkdtemp(prefix="ordercraft-trips-")
-    curated = VersionedTable(spark, f"{root}/curated", "curated_test")
-    conflicts = VersionedTable(spark, f"{root}/conflicts", "conflicts_test")
+    table = BucketedTable(spark, tempfile.mkdtemp(prefix="ordercraft-trips-"), "order_id", jobs.TRIP_REPORTS)
     t = dt.datetime(2022, 1, 1, 12)
     batch = spark.createDataFrame([(1, 7, t, None, 10, None), (1, 7, t, None, 10, None), (2, 8, t, None, 10, None),
                                    (2, 9, t, None, 10, None)], CLEAN_TRIPS)
-    result = jobs.merge_trips(batch, curated, conflicts)
-    assert [r.order_id for r in result.collect()] == [1]
-    assert conflicts.current(CLEAN_TRIPS).count() == 2
-    assert jobs.merge_trips(batch, curated, conflicts).count() == 1
+    for _ in range(2):
+        curated, conflicts = jobs.merge_trips(batch, table)
+        assert [r.order_id for r in curated.collect()] == [1]
+        assert [r.order_id for r in conflicts.collect()] == [2, 2]
+    # A different report of the curated order arrives later, and leaves nothing curated.
+    curated, conflicts = jobs.merge_trips(spark.createDataFrame([(1, 7, t, None, 11, None)], CLEAN_TRIPS), table)
+    assert curated.count() == 0 and sorted(r.order_id for r in conflicts.collect()) == [1, 1, 2, 2]
 
 
 def test_line_stream_resumes_without_loss_or_repeats(spark):
@@ -149,6 +186,15 @@ def test_full_report_batch_sees_new_input_after_a_finished_run_and_resumes_a_sto
     assert items() == 16
     assert list_runs(spark, out) == {1: True, 2: True, 3: True}
 
+    # Prices change after a run is stopped: its lines must not meet them.
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.reports, "order_count_total", stopped)
+        with pytest.raises(RuntimeError):
+            jobs.full_report_batch(spark, folder, out)
+    spark.read.parquet(f"{fixture_dir}/prices.parquet").write.mode("append").parquet(f"{folder}/prices.parquet")
+    assert items() == 16
+    assert list_runs(spark, out) == {1: True, 2: True, 3: True, 4: False, 5: True}
+
 
 def test_stream_join_counts_pairs_however_late_and_resumes(spark, fixture_dir):
     source, out = tempfile.mkdtemp(prefix="ordercraft-join-src-"), tempfile.mkdtemp(prefix="ordercraft-join-")
@@ -156,9 +202,8 @@ def test_stream_join_counts_pairs_however_late_and_resumes(spark, fixture_dir):
 
     def run() -> dict:
         streams = [spark.readStream.schema(t.schema).parquet(f"{source}/{name}/*") for name, t in (("lines", lines), ("trips", trips))]
-        streaming.start_delivered_by_product(*streams, f"{out}/deltas", f"{out}/checkpoint").awaitTermination()
-        return {r.product_id: r.n for r in BatchLog(spark, f"{out}/deltas").read_all(streaming.DELTAS)
-                .groupBy("product_id").agg(F.sum("n_items").alias("n")).collect()}
+        streaming.start_delivered_by_product(*streams, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+        return {r.product_id: r.n_items for r in streaming.delivered_so_far(spark, f"{out}/counts").collect()}
 
     # Order 2 has its lines first, order 1 its trip; the other halves come after a restart, dated a year later.
     lines.where("order_id <> 1").coalesce(1).write.parquet(f"{source}/lines/a")
@@ -168,6 +213,8 @@ def test_stream_join_counts_pairs_however_late_and_resumes(spark, fixture_dir):
     trips.where("order_id = 2").withColumn("pickup_time", F.lit("2022-01-05 01:05:00")).coalesce(1).write.parquet(f"{source}/trips/b")
     assert run() == {1: 3, 2: 3, 3: 1}
     assert run() == {1: 3, 2: 3, 3: 1}
+    # The stream itself remembers which files it has read, and no lines or trips.
+    assert not Path(f"{out}/checkpoint/state").exists()
 
 
 def test_ratings_batches_add_up_and_a_stopped_one_stays_invisible(spark, monkeypatch):
@@ -186,6 +233,31 @@ def test_ratings_batches_add_up_and_a_stopped_one_stays_invisible(spark, monkeyp
     assert spark.table("ratings_store").count() == 4
 
 
+def test_ratings_that_two_jobs_append_at_once_are_all_kept(spark):
+    store = tempfile.mkdtemp(prefix="ordercraft-ratings-") + "/store"
+    t = dt.datetime(2022, 1, 1)
+    batches = [spark.createDataFrame([(i, 5, "made up", t)] * n, RATINGS) for i, n in enumerate((3, 5, 2, 4))]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda batch: append_ratings(batch, store), batches))
+    assert Counter(r.order_id for r in BatchLog(spark, store).read_all(RATINGS).collect()) == {0: 3, 1: 5, 2: 2, 3: 4}
+
+
+def test_months_are_loaded_from_one_read_of_the_ratings(spark):
+    source, store = (tempfile.mkdtemp(prefix="ordercraft-months-") + f"/{name}" for name in ("ratings", "store"))
+    days = [dt.datetime(2022, 1, 31), dt.datetime(2022, 3, 1), dt.datetime(2022, 3, 31, 23, 59), None]
+    spark.createDataFrame([(i, 5, None, day) for i, day in enumerate(days)], RATINGS).write.parquet(source)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = load_by_month(spark.read.parquet(source).mapInArrow(seen, RATINGS), store).collect()
+    assert [tuple(r) for r in rows] == [(None, 1, 1), (dt.date(2022, 1, 1), 1, 2), (dt.date(2022, 3, 1), 2, 4)]
+    assert read.value == len(days)
+
+
 def test_stage_caches_or_stores_under_a_name(spark, fixture_dir):
     from ordercraft.operators.prepare import clean_trips, stage
     trips = clean_trips(read_table(spark, fixture_dir, "trips"))
