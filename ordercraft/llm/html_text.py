@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,9 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercraft.llm.labelled import sample_texts
+
+#: Attributes as browsers read them: values in quotes, or up to the next space. Nothing is read twice, so unclosed tags cost no more than others.
+_ATTRIBUTES = r"""(?:[\s/=]++|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+"""
 _PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)(" + _ATTRIBUTES + r")>?|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Elements that never hold article text, and the names that mark such parts of a page.
@@ -32,15 +37,17 @@ _LEFT_OUT_NAME = re.compile(
     r"(?:(?:site|page|main|left|right|top|bottom|primary|secondary|global|mobile|post|article)-)*(?:{0})"
     r"(?:-(?:{0}|area|bar|block|box|form|item|items|left|right|links|list|posts|section|slot|text))*".format("|".join(sorted(LEFT_OUT_NAMES))))
 ARTICLES = {"article", "main"}
+#: Elements that hold whole parts of a page.
+PARTS = ARTICLES | {"body", "div", "section", "td"}
 #: Elements that do not end a block of text, and elements without an end tag.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr br td th".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 
 
-def read_page(page: str) -> tuple[list[tuple[str, str]], list[bool], list[bool]]:
-    """A page's pieces (tag, text), whether each may be article text, and whether the page marks it as such."""
-    pieces, opened, spans = [], [], []
+def read_page(page: str) -> tuple[list[tuple[str, str]], list[bool], list[bool], list[tuple[str, int, int]]]:
+    """A page's pieces (tag, text), whether each may be article text, whether the page marks it as such, and all elements that end."""
+    pieces, opened, spans, n_open = [], [], [], Counter()
     for found in _PIECE.finditer(page):
         _, end, tag, names, text = found.groups()
         if text is not None:
@@ -48,13 +55,16 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], list[bool], list[bool]]
         elif tag:
             tag = tag.lower()
             if end:
-                k = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-                if k is not None:
-                    spans.append((*opened[k], len(pieces)))
-                    del opened[k:]
+                while n_open[tag]:  # elements inside that have no end tag end here too
+                    inner = opened.pop()
+                    n_open[inner[0]] -= 1
+                    if inner[0] == tag:
+                        spans.append((*inner, len(pieces)))
+                        break
             elif tag not in EMPTY:
                 words = [w for m in _NAMES.finditer(names or "") for w in "".join(filter(None, m.groups())).lower().split()]
                 opened.append((tag, any(_LEFT_OUT_NAME.fullmatch(re.sub("[_-]+", "-", w)) for w in words), len(pieces)))
+                n_open[tag] += 1
             pieces.append((("/" if end else "") + tag, " "))
     usable, marked = [True] * len(pieces), [False] * len(pieces)
     articles = [(a, b) for tag, _, a, b in spans if tag in ARTICLES]
@@ -70,7 +80,7 @@ def read_page(page: str) -> tuple[list[tuple[str, str]], list[bool], list[bool]]
             usable[a:b + 1] = [False] * (b + 1 - a)
         elif tag in ARTICLES:
             marked[a:b + 1] = [True] * (b + 1 - a)
-    return pieces, usable, marked
+    return pieces, usable, marked, [(tag, a, b) for tag, _, a, b in spans]
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -98,7 +108,7 @@ class TagWeights(dict):
         """Raise the cost of tags in stretches that went beyond the marked article, and lower it where they fell short."""
         read = [page for page in map(read_page, pages) if any(page[2])]
         for _ in range(rounds):
-            for pieces, usable, marked in read:
+            for pieces, usable, marked, _ in read:
                 first, last = best_stretch(self.scores(pieces, usable))
                 for i, (tag, _) in enumerate(pieces):
                     if tag and usable[i] and (first <= i < last) != marked[i]:
@@ -106,10 +116,26 @@ class TagWeights(dict):
         return self
 
 
+def around(first: int, last: int, elements: list[tuple[str, int, int]], n_pieces: int) -> tuple[int, int]:
+    """The part of a page that a stretch belongs to: the articles it touches, or else the smallest part around it."""
+    articles = [(a, b) for tag, a, b in elements if tag in ARTICLES and a < last and b >= first]
+    if articles:
+        return min(a for a, _ in articles), max(b for _, b in articles) + 1
+    parts = [(b - a, a, b + 1) for tag, a, b in elements if tag in PARTS and a <= first and b + 1 >= last]
+    return min(parts, default=(0, 0, n_pieces))[1:]
+
+
 def main_text(page: str | None, weights: TagWeights) -> str:
-    """The blocks of the page's main text, two line feeds apart."""
-    pieces, usable, _ = read_page(page or "")
+    """The blocks of the page's main text, two line feeds apart.
+
+    The best stretch tells where the article is. Short blocks at its ends, such as a title, a list or a
+    closing quote, may cost more than they score, so the whole part around the stretch is taken.
+    """
+    pieces, usable, _, elements = read_page(page or "")
     first, last = best_stretch(weights.scores(pieces, usable))
+    if first == last:
+        return ""
+    first, last = around(first, last, elements, len(pieces))
     blocks, block = [], []
     for i in range(first, last):
         tag, text = pieces[i]
@@ -133,9 +159,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     empty page, and one without words, has an empty text.
     """
     marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)\\b"))
-    chosen = marked.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(learn_from)
-    sample = marked.join(F.broadcast(chosen), id_col).select(F.col(html_col).alias("html"))  # of bounded size
-    weights = dict(TagWeights().learn(sorted(row["html"] for row in sample.collect())))
+    weights = dict(TagWeights().learn(sample_texts(marked, id_col, html_col, learn_from)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learnt = TagWeights(weights)

@@ -17,9 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordercraft.llm.labelled import sample_texts
+
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: An address after another one, and one that starts a run of its characters. If neither fits, no later start in the run does.
+_NEXT_EMAIL, _FIRST_EMAIL = re.compile(_EMAIL), re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL)
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
@@ -47,6 +51,17 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _emails(text: str, first: int, last: int) -> Iterator[tuple[int, int]]:
+    while found := _NEXT_EMAIL.match(text, first, last) or _FIRST_EMAIL.search(text, first, last):
+        yield found.span()
+        first = found.end()
+
+
+def _is_byte(number: str) -> bool:
+    number = number.lstrip("0")
+    return len(number) <= 3 and int(number or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) by kind, then start: what the patterns find, leftmost and without overlaps in a kind."""
     found, after = [], 0
@@ -55,8 +70,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         first = max(after, text.rfind(" ", after, at) + 1, text.rfind("\n", after, at) + 1)
         ends = [e for e in (text.find(" ", at), text.find("\n", at)) if e >= 0]
         after = min(ends, default=len(text))
-        found += [(0, *m.span()) for m in _EMAIL.finditer(text, first, after)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(0, *span) for span in _emails(text, first, after)]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     found += [(2, *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     return found + [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
 
@@ -273,17 +288,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``base`` has what the patterns find: by kind, then start. ``added`` has what the
     character model finds besides, such as phone numbers without a country code. Spans have
     ``kind``, ``start`` and ``end`` in code points, the end exclusive. The model is trained on at most
-    `learn_from` texts in which the patterns find something likely; without any, it
-    adds nothing.
+    `learn_from` texts in which the patterns find something likely, none of them very long; without
+    any, it adds nothing.
 
     Returns one row per input row. Null and empty texts hold nothing. Rows that repeat an id are
     read each for itself. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     likely = rows.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]{13}|[0-9]\.[0-9]+\.[0-9]"))
-    chosen = likely.select("id").orderBy(F.xxhash64("id"), "id").limit(learn_from)
-    sample = sorted(row["text"] for row in likely.join(F.broadcast(chosen), "id").select("text").collect())
-    x, tags = training_windows(sample)
+    x, tags = training_windows(sample_texts(likely, "id", "text", learn_from))
     tagger = SpanTagger().fit(x, tags) if tags.any() else None
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_found(tagger), f"id {kind}, base {_SPANS}, added {_SPANS}").withColumnRenamed("id", id_col)

@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 from ordercraft.llm.steps import Steps
 
 
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as pyarrow names it; a plain path lies in the file system that Spark uses by default."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    scheme, _, rest = uri.partition(":")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest if rest.startswith('//') else '//' + rest}"
+
+
 def _written(folder: str, end_id: int, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():06d}.tokens"
@@ -98,6 +106,6 @@ def token_counts(tokens: DataFrame, end_id: int, id_col: str = "doc_id") -> Data
     """
     steps = Steps(tokens.sparkSession, "token-files")
     folder = f"{steps.folder}/tokens"
-    placed = write_token_files(tokens, folder if "://" in folder else f"file://{folder}", end_id, steps, id_col)
+    placed = write_token_files(tokens, shared_uri(tokens.sparkSession, folder), end_id, steps, id_col)
     lengths = document_lengths(tokens.sparkSession, folder, end_id, steps)
     return placed.join(lengths, ["file", "number"]).select(F.col("id").alias(id_col), "n_tokens")
