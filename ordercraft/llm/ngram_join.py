@@ -228,20 +228,27 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.sum("n_sets").alias("n_sets"), F.min("n").alias("least_n")).where("n_sets > 1")
     items = steps.keep(postings.drop("n_sets").join(lists.drop("n_sets"), "shingle").where(enough("n - at", "n + least_n"))
                        .join(members, "prefix_key").select(F.col("shingle").alias("key"), "id", F.struct("at", "n").alias("data")))
-    wanted = spark.sparkContext.broadcast(marks_of(items.select("id")))
-    whole = steps.keep(docs.where("id is not null").mapInArrow(
-        _whole_sets(shingle_words, wanted), "id long, shingles array<long>")
-        .join(items.select("id").distinct(), "id").dropDuplicates(["id"]))
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        """Only the sets of documents that are in a pair are built and shuffled."""
+        pairs = steps.keep(pairs)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = spark.sparkContext.broadcast(marks_of(ids))
+        whole = steps.keep(docs.where("id is not null").mapInArrow(_whole_sets(shingle_words, wanted), "id long, shingles array<long>")
+                           .join(ids, "id").dropDuplicates(["id"]))
+        links = steps.keep(_verified(pairs, whole, percent))
+        steps.release(pairs, whole)
+        return links
 
     def near(x: str, y: str) -> str:
         return " and ".join(enough(f"{z}.n - {z}.at", f"{x}.n + {y}.n") for z in (x, y))
 
     # Of a list, the item with the fewest rarer shingles is nearest to what all copies share.
-    components = connect_lists(items, near, lambda pairs: _verified(pairs, whole, percent), steps)
+    components = connect_lists(items, near, verify, steps)
 
     least = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "set_id").alias("component_id"))
-    steps.release(postings, items, whole)
+    steps.release(postings, items)
     return profiles.select("id", "n", "set_key").join(least, "set_key", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
