@@ -266,7 +266,7 @@ def alignment_scores(docs: DataFrame, ranks_path: str, model_path: str, id_col:
     counts = postings.groupBy("a", "b").agg(F.sum("n_docs").alias("count"))
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
     scores = steps.keep(counts.join(highest, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).cast("long").alias("best")))
-    returned = postings.join(scores, ["a", "b"]).select("block", "planes", "plane_numbers", "count", "best").groupBy("block").applyInArrow(
+    returned = postings.join(scores.hint("merge"), ["a", "b"]).select("block", "planes", "plane_numbers", "count", "best").groupBy("block").applyInArrow(
         _returned, "block long, document int, count_sum long, n_best long")
     return index.where("document is not null").join(returned, ["block", "document"], "left").select(
         F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"),
