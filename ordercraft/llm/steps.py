@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercraft.session import work_dir
 
 
+#: Makes Spark delete the shuffle files of a query as soon as it has ended.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Steps:
     """Tables that cut a long plan: each is computed once and survives lost executors.
 
@@ -24,9 +28,14 @@ class Steps:
         self._stored: list[tuple[DataFrame, str]] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Write `df` and return it as stored."""
+        """Write `df` and return it as stored; nothing reads its shuffle files again, so they go at once."""
         path = f"{self.folder}/{next(self._numbers)}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(DROP_SHUFFLES, "false")
+        self.spark.conf.set(DROP_SHUFFLES, "true")
+        try:
+            df.select("*").write.parquet(path)  # the setting counts when a DataFrame is made
+        finally:
+            self.spark.conf.set(DROP_SHUFFLES, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._stored.append((stored, path))
         return stored
