@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordercraft.functions.numeric import mean_km_2, speed_kmh, thousandths
 from ordercraft.functions.text import trimmed
 from ordercraft.functions.timecols import lead_minutes, minute_index, monday_on_or_before, sunday_week_of_year, weeks_from
-from ordercraft.operators.prepare import delivered_line_groups, delivered_trip_rows, trip_reports
+from ordercraft.operators.prepare import clean_trips, delivered_line_groups, delivered_trip_rows, trip_reports
 
 
 def _truncated_mean(sum_col: str, count_col: str) -> F.Column:
@@ -144,3 +144,34 @@ def late_delivery_rate(lines: DataFrame, trips: DataFrame, quotes: DataFrame) ->
     return (orders.groupBy("customer_id", F.trunc(F.col("_time").cast("date"), "month").alias("order_month"))
             .agg(F.count(F.lit(1)).alias("n_orders"), F.count_if(late).alias("n_late"))
             .withColumn("late_share", F.col("n_late") / F.col("n_orders")))
+
+
+def order_progress(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """One row per arrived line or trip, in the columns of ``ORDER_PROGRESS``; `combine_progress` sums them up."""
+    cleaned = clean_trips(trips)
+    return lines.select("order_id", F.col("order_time").alias("first_time"), F.col("order_time").alias("last_time"),
+                        F.lit(None).cast("timestamp_ntz").alias("pickup_time"), F.lit(False).alias("cancelled")).unionByName(
+        cleaned.select("order_id", F.lit(None).cast("timestamp_ntz").alias("first_time"),
+                       F.lit(None).cast("timestamp_ntz").alias("last_time"), "pickup_time",
+                       F.col("cancellation").isNotNull().alias("cancelled")))
+
+
+def combine_progress(progress: DataFrame) -> DataFrame:
+    """One row per order. The order of rows and repeated ones change nothing, so any two results can be combined again."""
+    return progress.groupBy("order_id").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+        F.min("pickup_time").alias("pickup_time"), F.max("cancelled").alias("cancelled"))
+
+
+def overdue_orders(progress: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``order_id, due_time, pickup_time``: orders not picked up by the time promised for their delivery.
+
+    An order is due ``promised_min`` minutes after its first order time, and the time is that of the latest
+    order. Orders picked up late stay listed; cancelled ones are not.
+    """
+    now = progress.agg(F.max("last_time").alias("_now"))
+    due = F.col("first_time") + F.make_dt_interval(mins=F.col("promised_min"))
+    return (progress.where("first_time is not null and not cancelled")
+            .join(quotes.where("promised_min is not null").select("order_id", "promised_min"), "order_id")
+            .withColumn("due_time", due).join(F.broadcast(now), F.col("due_time") <= F.col("_now"))
+            .where("pickup_time is null or pickup_time > due_time").select("order_id", "due_time", "pickup_time"))

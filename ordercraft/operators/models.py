@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.timecols import lead_minutes
-from ordercraft.operators.prepare import delivered_trip_rows, list_column
+from ordercraft.operators.prepare import clean_trips, delivered_trip_rows, list_column
 from ordercraft.operators.reports import customer_summary
 
 
@@ -117,4 +117,51 @@ def customer_segments(lines: DataFrame, trips: DataFrame, prices: DataFrame, k:
         "change_share", "spend")
 
 
+CHURN_FEATURES = ["f_idle", "f_age", "f_orders", "f_recent", "f_items", "f_pace", "f_cancelled", "f_rating", "f_rated"]
 
+
+def _customer_history(lines: DataFrame, trips: DataFrame, ratings: DataFrame, until: str) -> DataFrame:
+    """One row per customer with features of the orders placed, and ratings given, before ``until``."""
+    end = F.lit(until).cast("timestamp_ntz")
+    orders = lines.where((F.col("order_time") < end) & F.col("customer_id").isNotNull()).groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.min("order_time").alias("_time"))
+    cancelled = clean_trips(trips).groupBy("order_id").agg(F.max(F.col("cancellation").isNotNull().cast("int")).alias("_cancelled"))
+    rated = ratings.where(F.col("rating").between(1, 5) & (F.col("rated_at") < end)).groupBy("order_id").agg(F.avg("rating").alias("_rating"))
+    days = F.date_diff(end.cast("date"), F.col("_time").cast("date"))
+    history = orders.join(cancelled, "order_id", "left").join(rated, "order_id", "left").withColumn("_days", days).groupBy("customer_id").agg(
+        F.min("_days").alias("_idle"), F.max("_days").alias("_age"), F.count(F.lit(1)).alias("_orders"),
+        F.count_if(F.col("_days") <= 90).alias("_recent"), F.avg("_items").alias("_items"),
+        F.avg(F.coalesce("_cancelled", F.lit(0))).alias("f_cancelled"), F.avg("_rating").alias("_rating"))
+    return history.select(
+        "customer_id", F.log1p("_idle").alias("f_idle"), F.log1p("_age").alias("f_age"), F.log1p("_orders").alias("f_orders"),
+        F.log1p("_recent").alias("f_recent"), F.log1p("_items").alias("f_items"),
+        F.log1p(F.col("_idle") * F.col("_orders") / (F.col("_age") + 1)).alias("f_pace"),  # idle time in usual gaps between orders
+        "f_cancelled", F.coalesce("_rating", F.lit(0.0)).alias("f_rating"), F.col("_rating").isNotNull().cast("double").alias("f_rated"))
+
+
+def churn_model(lines: DataFrame, trips: DataFrame, ratings: DataFrame, cutoff: str = "2023-10-01",
+                train_until: str = "2023-07-01") -> DataFrame:
+    """``customer_id, churned, p_churn``: how likely each customer with an order before ``cutoff`` orders nothing more.
+
+    A logistic regression learns from the customers known at ``train_until`` which of them ordered nothing until
+    ``cutoff``, and is applied to all customers as they stand at ``cutoff``. Later rows only decide ``churned``. If all
+    or none of the customers it learns from stopped, every customer has that share.
+    """
+    def ordered(since: str, before: str | None = None) -> DataFrame:
+        placed = lines.where(F.col("order_time") >= F.lit(since).cast("timestamp_ntz"))
+        placed = placed.where(F.col("order_time") < F.lit(before).cast("timestamp_ntz")) if before else placed
+        return placed.select("customer_id").distinct().withColumn("_again", F.lit(True))
+
+    train = _customer_history(lines, trips, ratings, train_until).join(ordered(train_until, cutoff), "customer_id", "left").withColumn(
+        "label", F.col("_again").isNull().cast("double"))
+    customers = _customer_history(lines, trips, ratings, cutoff).join(ordered(cutoff), "customer_id", "left")
+    churned = F.col("_again").isNull().alias("churned")
+    share = train.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return customers.select("customer_id", churned, F.lit(0.5 if share is None else share).alias("p_churn"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+    ]).fit(train)
+    return model.transform(customers).select("customer_id", churned, vector_to_array("probability")[1].alias("p_churn"))

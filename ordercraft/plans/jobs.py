@@ -125,7 +125,7 @@ def trips_dedup_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 # Jobs of the reports module that prepare or inspect raw text instead of reporting.
 NOT_REPORTS = {"clean_lines", "clean_trips", "delivered_trips", "with_record_id", "normalize_names", "explode_recipes",
-               "explode_extras", "explode_exclusions", "recipe_components", "raw_quality_report"}
+               "explode_extras", "explode_exclusions", "recipe_components", "raw_quality_report", "broken_references"}
 
 # Reports that count exact copies of raw trip reports once, which cleaned trips no longer tell apart, or test the raw text of lines.
 RAW_REPORTS = {"success_rate", "success_rate_exact", "cancellations_by_reason", "courier_scorecard", "change_split_raw_flags"}

@@ -21,3 +21,8 @@ def low_rating_model(spark: SparkSession, folder: str) -> DataFrame:
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return models.customer_segments(t.order_lines, t.trips, t.prices)
+
+
+def churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.churn_model(t.order_lines, t.trips, t.ratings)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordercraft.operators import approx, delivery, kitchen, orders, prepare, pricing, quality, recipes, reports, sessions
 from ordercraft.operators import ratings as rating_ops
 from ordercraft.sources import Tables
+from ordercraft.sources.schemas import SCHEMAS
 
 ANCHOR = "2021-01-01"
 FORECAST_DAYS = ("2023-10-01", "2023-12-31")
@@ -359,6 +360,11 @@ def menu_margin(spark: SparkSession, folder: str, tables: Tables | None = None)
     return pricing.menu_margin(t.order_lines, t.trips, t.products, t.prices, t.recipes, t.component_costs)
 
 
+def monthly_profit_and_loss(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return pricing.monthly_profit_and_loss(t.order_lines, t.trips, t.prices, t.recipes, t.component_costs)
+
+
 def review_words(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     return rating_ops.review_words(_t(spark, folder, tables).ratings)
 
@@ -408,6 +414,11 @@ def raw_quality_report(spark: SparkSession, folder: str, tables: Tables | None =
     return quality.raw_quality_report(t.order_lines, t.trips)
 
 
+def broken_references(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
+    t = _t(spark, folder, tables)
+    return quality.broken_references({name: getattr(t, name) for name in SCHEMAS})
+
+
 def approx_customer_count(spark: SparkSession, folder: str, tables: Tables | None = None) -> DataFrame:
     return approx.approx_customer_count(_t(spark, folder, tables).order_lines)
 

@@ -1,7 +1,7 @@
 """Spark schemas of the raw inputs, exactly as the ordering and courier apps write them."""
 
 from pyspark.sql.types import (
-    DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 
@@ -46,3 +46,9 @@ CLEAN_TRIPS = _schema(
     ("order_id", LongType()), ("courier_id", LongType()), ("pickup_time", TimestampNTZType()),
     ("distance_km", DecimalType(10, 3)), ("duration_min", IntegerType()), ("cancellation", StringType()),
 )
+
+# What is known of an order while its lines and trips arrive.
+ORDER_PROGRESS = _schema(
+    ("order_id", LongType()), ("first_time", TimestampNTZType()), ("last_time", TimestampNTZType()),
+    ("pickup_time", TimestampNTZType()), ("cancelled", BooleanType()),
+)

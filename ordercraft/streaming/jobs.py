@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ordercraft.operators.delivery import combine_progress, order_progress, overdue_orders
 from ordercraft.operators.prepare import clean_lines, clean_trips
 from ordercraft.operators.sessions import shift_sessions
 from ordercraft.session import job_dir
-from ordercraft.sources.schemas import CLEAN_TRIPS, RATINGS
-from ordercraft.sources.storage import BatchLog
-from ordercraft.sources.tables import stream_table
+from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_PROGRESS, RATINGS
+from ordercraft.sources.storage import BatchLog, BucketedTable, VersionedTable
+from ordercraft.sources.tables import read_table, stream_table
 
 
 def _trigger(writer, trigger: dict | None):
@@ -181,3 +182,29 @@ def courier_shift_sessions(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "courier_shift_sessions", folder)
     _finish(start_trip_landing(stream_table(spark, folder, "trips"), f"{root}/landing", f"{root}/checkpoint"))
     return shift_sessions(BatchLog(spark, f"{root}/landing").read_all(CLEAN_TRIPS).distinct())
+
+
+OVERDUE = "order_id bigint, due_time timestamp_ntz, pickup_time timestamp_ntz"
+
+
+def start_overdue_orders(lines: DataFrame, trips: DataFrame, quotes: DataFrame, root: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the list of overdue orders current in the versioned table ``<root>/overdue`` while lines and trips arrive.
+
+    What is known of each order lies in a stored table, of which a micro-batch rewrites the buckets it touches. So
+    rows count however late they come, and a batch that is repeated after a restart changes nothing.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        progress = BucketedTable(spark, f"{root}/progress", "order_id", ORDER_PROGRESS).merge(combine_progress(batch), combine_progress)
+        VersionedTable(spark, f"{root}/overdue", "overdue_orders").commit(overdue_orders(progress, quotes))
+
+    writer = order_progress(lines, trips).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def overdue_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = job_dir(spark, "overdue_orders_stream", folder)
+    _finish(start_overdue_orders(stream_table(spark, folder, "order_lines"), stream_table(spark, folder, "trips"),
+                                 read_table(spark, folder, "delivery_quotes"), root, f"{root}/checkpoint"))
+    return VersionedTable(spark, f"{root}/overdue", "overdue_orders").current(OVERDUE)

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ordercraft.functions.timecols import lead_minutes
-from ordercraft.operators import prepare
+from ordercraft.operators import models, prepare
 from ordercraft.plans import learned, reports
 from ordercraft.sources import Tables
 
@@ -80,3 +80,17 @@ def test_customer_segments_cover_every_customer_once(spark, data_dir):
     customers = reports.customer_summary(spark, folder).count()
     assert segments.count() == customers == segments.select("customer_id").distinct().count()
     assert segments.select("segment").distinct().count() == 4
+
+
+def test_churn_model_ranks_lost_customers_first_and_ignores_later_rows(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    cut = F.lit("2023-10-01").cast("timestamp_ntz")
+    scored = learned.churn_model(spark, f"{data_dir}/sf0.01").persist()
+    known = t.order_lines.where((F.col("order_time") < cut) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    assert scored.count() == known.count() == scored.join(known, "customer_id").count()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_churn", labelCol="label").evaluate(
+        scored.withColumn("label", F.col("churned").cast("double")))
+    assert auc >= 0.55
+    earlier = models.churn_model(t.order_lines.where(F.col("order_time") < cut), t.trips, t.ratings.where(F.col("rated_at") < cut))
+    assert earlier.where(~F.col("churned")).count() == 0
+    assert earlier.select("customer_id", F.col("p_churn").alias("p")).join(scored, "customer_id").where("abs(p - p_churn) > 1e-6").count() == 0

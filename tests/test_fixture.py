@@ -177,3 +177,14 @@ def test_margins_and_lateness(run):
     # Order 1 took 10 + 30 of 40 minutes, order 2 took 75 + 9 of 80.
     january = dt.date(2021, 1, 1)
     assert sorted(rows(run("late_delivery_rate"))) == [(201, january, 1, 0, 0.0), (202, january, 1, 1, 1.0)]
+
+
+def test_profit_and_loss_and_broken_references(run):
+    [month] = rows(run("monthly_profit_and_loss"))
+    assert str(month[0]) == "2021-01-01"
+    assert month[1:] == tuple(map(Decimal, ("66.00", "4.00", "3.50", "13.35", "53.15")))
+    links = {r[:3]: r[3:] for r in rows(run("broken_references"))}
+    assert len(links) == 13
+    assert links["order_lines", "product_id", "prices"] == (8, 1, 1)
+    assert {link for link, (_, broken, _) in links.items() if broken} == {("order_lines", "product_id", "prices")}
+    assert links["recipes", "components", "components"] == (8, 0, 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordercraft.operators.ratings import append_ratings, load_by_month
 from ordercraft.plans import jobs
 from ordercraft.sources.storage import BatchLog, BucketedTable, VersionedTable, list_runs
-from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_LINES, RATINGS
+from ordercraft.sources.schemas import CLEAN_TRIPS, ORDER_LINES, RATINGS, SCHEMAS
 from ordercraft.sources.tables import SchemaMismatch, Tables, read_table
 from ordercraft.streaming import jobs as streaming
 
@@ -280,3 +280,27 @@ def test_full_batch_on_staged_inputs_matches_raw_reports(spark, data_dir):
         stored = [tuple(r) for r in spark.read.parquet(row.path).collect()]
         direct = [tuple(r) for r in getattr(reports, row.report)(spark, folder).collect()]
         assert not diff_rows(stored, direct), row.report
+
+
+def test_overdue_orders_follow_late_lines_trips_and_cancellations(spark):
+    root = tempfile.mkdtemp(prefix="ordercraft-overdue-")
+
+    def at(clock):
+        return dt.datetime.fromisoformat(f"2023-05-01 {clock}")
+
+    quotes = spark.createDataFrame([(1, 30), (2, 20), (3, 10)], SCHEMAS["delivery_quotes"])
+
+    def arrive(lines, trips):
+        """Add files to both streams, start the job anew and read the list."""
+        spark.createDataFrame(lines, ORDER_LINES).write.mode("append").parquet(f"{root}/lines")
+        spark.createDataFrame(trips, SCHEMAS["trips"]).write.mode("append").parquet(f"{root}/trips")
+        streaming.start_overdue_orders(
+            spark.readStream.schema(ORDER_LINES).parquet(f"{root}/lines"), spark.readStream.schema(SCHEMAS["trips"]).parquet(f"{root}/trips"),
+            quotes, f"{root}/store", f"{root}/checkpoint").awaitTermination()
+        return sorted(map(tuple, VersionedTable(spark, f"{root}/store/overdue", "overdue_orders").current(streaming.OVERDUE).collect()))
+
+    assert arrive([(1, 7, 1, "", "", at("10:00:00")), (2, 7, 1, "", "", at("12:00:00"))], []) == [(1, at("10:30:00"), None)]
+    assert arrive([(3, 8, 1, "", "", at("13:00:00"))],
+                  [(1, 1, "2023-05-01 10:20:00", "2km", "5", ""), (2, 1, "2023-05-01 12:30:00", "2km", "5", "")]) == [
+        (2, at("12:20:00"), at("12:30:00"))]
+    assert arrive([], [(2, 1, "null", "null", "null", "Customer Cancellation")]) == []
