@@ -23,11 +23,12 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 _BATCH_CHARS, _BATCH_TEXTS = 400_000, 256
 _KNOWN_TRIGRAMS = 1 << 15  # trigram vectors that a task keeps
+_AT_ONCE = 1 << 14  # different trigrams that are bundled at once
 _SPACE = 32
 
 
 def letter_vector(code: int) -> np.ndarray:
-    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.float32) * 2 - 1
+    return np.random.default_rng(code).integers(0, 2, DIMENSIONS).astype(np.int8) * 2 - 1
 
 
 class TrigramVectors:
@@ -77,11 +78,15 @@ class TrigramVectors:
             kept = (codes != _SPACE) | np.concatenate(([True], codes[:-1] != _SPACE))
             codes, text_of = codes[kept].astype(np.int64), text_of[kept]
             keys = codes[:-2] | codes[1:-1] << 21 | codes[2:] << 42
-            own = (text_of[:-2] == text_of[2:]) & (codes[1:-1] != _SPACE) & (text_of[:-2] >= 0) & (text_of[:-2] < len(some))
+            own = codes[1:-1] != _SPACE  # blanks part texts, so a trigram is of the text of its middle letter
             distinct, at = np.unique(keys[own], return_inverse=True)
-            counts = np.bincount(text_of[:-2][own] * len(distinct) + at, minlength=len(some) * len(distinct))
-            weights = np.sqrt(counts, dtype=np.float32).reshape(len(some), len(distinct))
-            found.append(weights @ self.matrix(distinct) if len(distinct) else np.zeros((len(some), DIMENSIONS), np.float32))
+            texts_at, bundle = text_of[1:-1][own], np.zeros((len(some), DIMENSIONS), np.float32)
+            for start in range(0, len(distinct), _AT_ONCE):
+                part = distinct[start:start + _AT_ONCE]
+                inside = (at >= start) & (at < start + len(part))
+                counts = np.bincount(texts_at[inside] * len(part) + at[inside] - start, minlength=len(some) * len(part))
+                bundle += np.sqrt(counts, dtype=np.float32).reshape(len(some), len(part)) @ self.matrix(part)
+            found.append(bundle)
         bundles = np.concatenate(found)
         return bundles / np.maximum(np.linalg.norm(bundles, axis=1, keepdims=True), 1e-9)
 
