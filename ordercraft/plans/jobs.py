@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from ordercraft.operators import prepare, quality, recipes
+from ordercraft.operators import customers, prepare, quality, recipes
 from ordercraft.operators import ratings as rating_ops
 from ordercraft.plans import reports
 from ordercraft.sources.storage import BucketedTable, VersionedTable, exists, fingerprint, list_runs, mark, save_clustered, save_named
@@ -53,10 +53,25 @@ def build_recipe_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_store(spark: SparkSession, job: str, folder: str) -> str:
-    """Where a run of ``job`` starts an empty ratings store of its own."""
+    """Where a run of ``job`` starts an empty store of its own."""
     return f"{job_dir(spark, job, folder)}/store-{uuid.uuid4().hex}"
 
 
+def erase_inactive_customers(spark: SparkSession, folder: str, cutoff: str = "2022-01-01") -> DataFrame:
+    """Store order lines and ratings anew as ``cleared_lines`` and ``cleared_ratings``, without the personal data of
+    customers who ordered nothing since ``cutoff``; return how many rows of each order still hold any.
+
+    Each run writes to a new place and reads only ``folder``, so a run after a stop clears every review again, and no
+    version stored here ever held an erased value. The tables in ``folder`` still hold them: delete those once the
+    stored ones have taken their place.
+    """
+    t = Tables(spark, folder)
+    root = _new_store(spark, "erase_inactive_customers", folder)
+    lines, ratings = customers.without_inactive_customers(t.order_lines, t.ratings, cutoff)
+    return customers.named_rows_per_order(save_named(lines, "cleared_lines", f"{root}/lines"),
+                                          save_named(ratings, "cleared_ratings", f"{root}/ratings"))
+
+
 def append_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty ratings store and append the ratings batch unchanged."""
     t = Tables(spark, folder)

@@ -1,10 +1,10 @@
-"""Model jobs: train on earlier data of ``folder`` and score the later part."""
+"""Model jobs: learn from earlier data of ``folder``; the later part only serves to judge them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordercraft.operators import models
+from ordercraft.operators import customers, models
 from ordercraft.sources import Tables
 
 
@@ -26,3 +26,8 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def churn_model(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return models.churn_model(t.order_lines, t.trips, t.ratings)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return customers.product_recommendations(t.order_lines, t.products)
