@@ -93,11 +93,12 @@ def low_rating_model(ratings: DataFrame, trips: DataFrame, lines: DataFrame, cut
     return scored.select("order_id", "rating", vector_to_array("probability")[1].alias("p_low"))
 
 
-def customer_segments(lines: DataFrame, trips: DataFrame, prices: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
+def customer_segments(lines: DataFrame, trips: DataFrame, prices: DataFrame, k: int = 4, seed: int = 11,
+                      iterations: int = 50) -> DataFrame:
     """``customer_id, segment`` and the behaviour features k-means clustered them on:
     orders placed, items per order, share of changed items and delivered spend
     (log-scaled and standardised). K-means iterates until the centres move less
-    than its tolerance."""
+    than its tolerance; where ``iterations`` do not suffice, it starts again with four times as many."""
     profile = customer_summary(lines, trips, prices).select(
         "customer_id",
         F.col("n_orders").cast("double").alias("orders"),
@@ -107,12 +108,16 @@ def customer_segments(lines: DataFrame, trips: DataFrame, prices: DataFrame, k:
     features = profile.withColumns({
         "f_orders": F.log1p("orders"), "f_basket": F.log1p("items_per_order"),
         "f_change": F.col("change_share"), "f_spend": F.log1p("spend")})
-    model = Pipeline(stages=[
+    scaled = Pipeline(stages=[
         VectorAssembler(inputCols=["f_orders", "f_basket", "f_change", "f_spend"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50, tol=1e-4),
-    ]).fit(features)
-    return model.transform(features).select(
+    ]).fit(features).transform(features)
+    kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, tol=1e-4)
+    model = kmeans.setMaxIter(iterations).fit(scaled)
+    while model.summary.numIter >= iterations:
+        iterations *= 4
+        model = kmeans.setMaxIter(iterations).fit(scaled)
+    return model.transform(scaled).select(
         "customer_id", F.col("segment").cast("int").alias("segment"), "orders", "items_per_order",
         "change_share", "spend")
 

@@ -1,10 +1,11 @@
-"""Privacy clean-up and product suggestions on small made-up tables and on the given ones."""
+"""Privacy clean-up, product suggestions and segments on small made-up tables and on the given ones."""
 
 from __future__ import annotations
 
 from collections import Counter
 
 from ordercraft.operators.customers import named_rows_per_order, product_recommendations, without_inactive_customers
+from ordercraft.operators.models import customer_segments
 from ordercraft.plans import jobs, learned
 from ordercraft.sources import Tables
 from ordercraft.sources.schemas import SCHEMAS
@@ -55,3 +56,10 @@ def test_who_knows_the_menu_gets_no_suggestion(spark):
     found = product_recommendations(lines, spark.createDataFrame(menu, SCHEMAS["products"]))
     assert {tuple(r) for r in found.collect()} == {(1, 8)}
     assert product_recommendations(lines, spark.createDataFrame([], SCHEMAS["products"])).count() == 0
+
+
+def test_segments_do_not_depend_on_the_first_limit_of_iterations(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    found = [{r.customer_id: r.segment for r in customer_segments(t.order_lines, t.trips, t.prices, iterations=n).collect()}
+             for n in (1, 50)]
+    assert found[0] == found[1] and len(set(found[0].values())) == 4
