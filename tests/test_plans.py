@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ordercraft.plans import reports
@@ -28,3 +30,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint>" in plan
     hours = plan_text(reports.volume_by_hour(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in hours
+
+
+def test_references_meet_by_their_ids(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = re.findall(r"SortMergeJoin \[([^]]*)\]", plan_text(reports.broken_references(spark, f"{data_dir}/sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins and all(re.search(r"\bid#", keys) for keys in joins)
