@@ -63,6 +63,16 @@ def test_record_ids_of_spread_out_and_repeated_orders(spark, monkeypatch):
     assert got == [(at, r[0], r[2]) for at, r in enumerate(ordered, 1)]
 
 
+def test_record_ids_where_some_neighbouring_orders_have_very_many_lines(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "MANY_LINES", 20)
+    # Made-up lines: two crowded stretches of orders, one of them of lines without an order, between others.
+    rows = [(i, 1, p, None, "", None) for i in [3, 1 << 20, 2 << 20] + [None, (1 << 20) + 5] * 9 for p in (3, 2, 1)]
+    got = [(r.record_id, r.order_id, r.product_id) for r in prepare.with_record_id(
+        spark.createDataFrame(rows, ORDER_LINES)).orderBy("record_id").collect()]
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[2]))
+    assert got == [(at, r[0], r[2]) for at, r in enumerate(ordered, 1)]
+
+
 def test_sessions_cross_midnight_and_idle_days(spark):
     import datetime as dt
     from ordercraft.operators.sessions import shift_sessions

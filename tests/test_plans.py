@@ -32,6 +32,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in hours
 
 
+def test_numbering_does_not_hold_all_lines_before_their_shuffle(spark, data_dir):
+    df = reports.with_record_id(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "Window" in final and not re.search(r"Aggregate\(keys=\[[^]]*order_time", final)
+
+
 def test_references_meet_by_their_ids(spark, data_dir):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
