@@ -47,3 +47,8 @@ def test_references_meet_by_their_ids(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert joins and all(re.search(r"\bid#", keys) for keys in joins)
+
+
+@pytest.mark.parametrize("name", ["customer_invoices", "component_usage_delivered"])
+def test_orders_are_told_delivered_without_gathering_trips(spark, data_dir, name):
+    assert not re.search(r"Aggregate\(keys=\[[^]]*courier_id", plan_text(getattr(reports, name)(spark, f"{data_dir}/sf0.001")))
