@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ordercraft.functions.timecols import lead_minutes
 from ordercraft.operators.prepare import clean_trips, delivered_trip_rows, list_column
 from ordercraft.operators.reports import customer_summary
+from ordercraft.sources.storage import store_once
 
 
 def _order_features(lines: DataFrame) -> DataFrame:
@@ -99,12 +100,12 @@ def customer_segments(lines: DataFrame, trips: DataFrame, prices: DataFrame, k:
     orders placed, items per order, share of changed items and delivered spend
     (log-scaled and standardised). K-means iterates until the centres move less
     than its tolerance; where ``iterations`` do not suffice, it starts again with four times as many."""
-    profile = customer_summary(lines, trips, prices).select(
+    profile = store_once(customer_summary(lines, trips, prices).select(
         "customer_id",
         F.col("n_orders").cast("double").alias("orders"),
         (F.col("n_items") / F.col("n_orders")).alias("items_per_order"),
         F.coalesce(F.try_divide(F.col("n_changed"), F.col("n_delivered")), F.lit(0.0)).alias("change_share"),
-        F.col("revenue").cast("double").alias("spend"))
+        F.col("revenue").cast("double").alias("spend")), "customer_segments")
     features = profile.withColumns({
         "f_orders": F.log1p("orders"), "f_basket": F.log1p("items_per_order"),
         "f_change": F.col("change_share"), "f_spend": F.log1p("spend")})

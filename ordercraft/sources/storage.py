@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercraft.session import work_dir
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -118,6 +120,13 @@ def save_named(df: DataFrame, name: str, root: str) -> DataFrame:
     return VersionedTable(df.sparkSession, root, name).commit(df)
 
 
+def store_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the session's working folder and return it as stored, for steps that read it many times."""
+    path = f"{work_dir(df.sparkSession)}/{job}/rows-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_clustered(df: DataFrame, name: str, root: str, key: str, buckets: int = 64) -> DataFrame:
     """Store ``df`` as the next version of the table at ``root``, in buckets by ``key``, and bind ``name`` to it.
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ordercraft.plans import reports
+from ordercraft.plans import learned, reports
 
 REPORTS = ["delivered_by_product", "largest_orders", "change_split", "pickup_lead_by_courier", "trip_speed",
            "line_labels", "line_components", "component_usage", "component_usage_net", "revenue_with_extras",
@@ -52,3 +52,9 @@ def test_references_meet_by_their_ids(spark, data_dir):
 @pytest.mark.parametrize("name", ["customer_invoices", "component_usage_delivered"])
 def test_orders_are_told_delivered_without_gathering_trips(spark, data_dir, name):
     assert not re.search(r"Aggregate\(keys=\[[^]]*courier_id", plan_text(getattr(reports, name)(spark, f"{data_dir}/sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["customer_segments"])
+def test_models_work_out_their_examples_once(spark, data_dir, name):
+    """What they return is based on stored examples, not on the order lines again."""
+    assert "order_lines.parquet" not in plan_text(getattr(learned, name)(spark, f"{data_dir}/sf0.01"))
