@@ -80,9 +80,9 @@ def low_rating_model(ratings: DataFrame, trips: DataFrame, lines: DataFrame, cut
         F.avg(F.when(F.col("duration_min") > 0, F.col("f_distance") * 60 / F.col("duration_min"))
               ).alias("f_speed_raw"))
     per_order = per_order.withColumn("f_speed", F.coalesce("f_speed_raw", F.lit(0.0)))
-    examples = (ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating").distinct()
-                .join(per_order, "order_id")
-                .withColumn("label", (F.col("rating") <= 2).cast("double")))
+    examples = store_once(ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating").distinct()
+                          .join(per_order, "order_id")
+                          .withColumn("label", (F.col("rating") <= 2).cast("double")), "low_rating_model")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     features = ["f_duration", "f_distance", "f_lead", "f_items", "f_hour", "f_speed"]
     model = Pipeline(stages=[

@@ -54,7 +54,7 @@ def test_orders_are_told_delivered_without_gathering_trips(spark, data_dir, name
     assert not re.search(r"Aggregate\(keys=\[[^]]*courier_id", plan_text(getattr(reports, name)(spark, f"{data_dir}/sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["customer_segments"])
+@pytest.mark.parametrize("name", ["customer_segments", "low_rating_model"])
 def test_models_work_out_their_examples_once(spark, data_dir, name):
     """What they return is based on stored examples, not on the order lines again."""
     assert "order_lines.parquet" not in plan_text(getattr(learned, name)(spark, f"{data_dir}/sf0.01"))
