@@ -28,3 +28,15 @@ def test_memory_does_not_grow_with_the_different_letters_of_a_text():
     tracemalloc.stop()
     assert abs(np.linalg.norm(bundle[0]) - 1) < 1e-3
     assert peak < 500 << 20
+
+
+def test_many_texts_with_different_trigrams_take_little_memory():
+    rng = np.random.default_rng(3)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 60))) for _ in range(256)]
+    vectors = TrigramVectors()
+    vectors.bundles(["warm"])
+    tracemalloc.start()
+    vectors.bundles(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
