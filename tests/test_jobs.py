@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 import tempfile
+import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -161,6 +162,23 @@ def test_full_batch_holds_the_delivery_report_and_the_split_by_raw_text(spark, f
         assert sorted(map(str, spark.read.parquet(row.path).collect())) == sorted(map(str, direct.collect()))
 
 
+def test_full_batch_runs_reports_together_on_tables_stored_by_order(spark, fixture_dir, monkeypatch):
+    together, plans = threading.Barrier(2, timeout=60), []
+
+    def report(spark, folder, tables):
+        together.wait()  # fails unless another report runs at the same time
+        per_order = tables.order_lines.groupBy("order_id").count().join(tables.trips.groupBy("order_id").agg(F.max("distance_km")), "order_id")
+        plans.append(per_order._jdf.queryExecution().executedPlan().toString())
+        return per_order
+
+    monkeypatch.setattr(jobs, "batch_reports", lambda: ["item_count", "order_count_total"])
+    for name in jobs.batch_reports():
+        monkeypatch.setattr(jobs.reports, name, report)
+    rows = jobs.full_report_batch(spark, fixture_dir, tempfile.mkdtemp(prefix="ordercraft-batch-")).collect()
+    assert [r.n_rows for r in rows] == [5, 5]
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_full_report_batch_sees_new_input_after_a_finished_run_and_resumes_a_stopped_one(spark, fixture_dir, monkeypatch):
     monkeypatch.setattr(jobs, "batch_reports", lambda: ["item_count", "order_count_total"])
     folder, out = tempfile.mkdtemp(prefix="ordercraft-input-") + "/in", tempfile.mkdtemp(prefix="ordercraft-batch-")
